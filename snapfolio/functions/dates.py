@@ -35,7 +35,7 @@ def file_extension(path: Column | str) -> Column:
 
 
 def _date_of(year: Column, month: Column, day: Column) -> Column:
-    return F.try_to_date(F.concat_ws("-", year, month, day), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd")
 
 
 def date_from_stem(stem: Column | str) -> Column:
@@ -61,4 +61,4 @@ def date_from_stem(stem: Column | str) -> Column:
 def parse_date_text(c: Column | str) -> Column:
     """Date text as month/day/year with a four-digit year, or ISO year-month-day."""
     text = utrim(col_of(c))
-    return F.coalesce(*[F.try_to_date(text, F.lit(fmt)) for fmt in DATE_TEXT_FORMATS])
+    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in DATE_TEXT_FORMATS])
