@@ -7,6 +7,7 @@ the session; :func:`build_session` sets one only when the caller passes it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,11 +55,25 @@ def checkpoint_location(spark: SparkSession) -> str | None:
     return None
 
 
-def storage_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's written tables, below the shared checkpoint folder."""
+def shared_folder(spark: SparkSession) -> str:
+    """The shared checkpoint folder, made ready for ``DataFrame.checkpoint``.
+
+    On a cluster the folder must be named by ``spark.checkpoint.dir``. A local session
+    without the setting gets a fresh folder of its own, since all its tasks run on this
+    machine.
+    """
     base = checkpoint_location(spark)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write need a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        base = tempfile.mkdtemp(prefix="snapfolio-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def storage_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run's written tables, below the shared checkpoint folder."""
+    base = shared_folder(spark)
     return f"{base.rstrip('/')}/snapfolio/{purpose}-{uuid.uuid4().hex[:12]}"
