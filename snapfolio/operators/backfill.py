@@ -38,6 +38,13 @@ def file_results(landed: DataFrame, override_date=None, winner_order: list[Colum
     rows_loaded, error``. ``positions`` are the rows of the winning ``(fund, date)``
     snapshots: ``fund, date, ticker, name, shares, market_value, weight``.
     """
+    report, positions, _ = file_outcomes(landed, override_date, winner_order)
+    return report, positions
+
+
+def file_outcomes(landed: DataFrame, override_date=None, winner_order: list[Column] | None = None):
+    """As :func:`file_results`, plus ``winners``: ``file_id, fund, date, landed_at, path``
+    of the file that supplies each snapshot."""
     order = winner_order or path_order_key()
     rows, outcomes, unreadable = conform_landed(landed, override_date)
     files = holdings_files(landed).select("file_id", "path", "landed_at")
@@ -45,7 +52,7 @@ def file_results(landed: DataFrame, override_date=None, winner_order: list[Colum
     pairs = positions.groupBy("file_id", "fund", "date").agg(F.count(F.lit(1)).cast("long").alias("_rows"))
     w = Window.partitionBy("fund", "date").orderBy(*order)
     ranked = pairs.join(files, "file_id").withColumn("_rank", F.row_number().over(w))
-    winners = ranked.where(F.col("_rank") == 1).select("file_id", "fund", "date", "_rows")
+    winners = ranked.where(F.col("_rank") == 1).select("file_id", "fund", "date", "_rows", "landed_at", "path")
     loaded = winners.groupBy("file_id").agg(F.sum("_rows").cast("long").alias("rows_loaded"))
     outcome = outcomes.withColumnRenamed("source_id", "file_id")
     bad = unreadable.withColumnRenamed("source_id", "file_id").withColumnRenamed("error", "_read_error")
@@ -76,4 +83,4 @@ def file_results(landed: DataFrame, override_date=None, winner_order: list[Colum
     snapshot_rows = positions.join(winners.select("file_id", "fund", "date"), ["file_id", "fund", "date"]).select(
         "fund", "date", "ticker", "name", "shares", "market_value", "weight"
     )
-    return report, snapshot_rows
+    return report, snapshot_rows, winners.drop("_rows")
