@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfolio.operators.conform import conform_rows, conformed_positions, source_outcomes
+from snapfolio.session import materialize
 from snapfolio.sources.landing import holdings_files, landed_raw, landing_sources, path_sort_key
 
 
@@ -27,7 +28,7 @@ def arrival_order_key() -> list[Column]:
 def conform_landed(landed: DataFrame, override_date=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(rows, outcomes, unreadable)`` for every holdings file of ``landed``."""
     raw, unreadable = landed_raw(landed)
-    rows = conform_rows(raw, landing_sources(landed, override_date))
+    rows = materialize(conform_rows(raw, landing_sources(landed, override_date)))
     return rows, source_outcomes(rows), unreadable
 
 

@@ -52,23 +52,25 @@ def available_dates(holdings: DataFrame) -> DataFrame:
 def latest_date_pair(holdings: DataFrame) -> DataFrame:
     """Default comparison per fund: its last two dates, or its only date twice.
 
-    Columns ``fund, start_date, end_date, date_count``.
+    Columns ``fund, start_date, end_date, date_count``. One scan: the distinct dates are
+    ranked newest first per fund and the two newest kept.
     """
-    dates = snapshot_dates(holdings)
-    latest = dates.groupBy("fund").agg(
-        F.max("date").alias("end_date"), F.count(F.lit(1)).cast("long").alias("date_count")
+    by_fund = Window.partitionBy("fund")
+    ranked = snapshot_dates(holdings).select(
+        "fund",
+        "date",
+        F.row_number().over(by_fund.orderBy(F.col("date").desc())).alias("_rank"),
+        F.count(F.lit(1)).over(by_fund).alias("_count"),
     )
-    earlier = (
-        dates.join(latest, "fund")
-        .where(F.col("date") < F.col("end_date"))
+    return (
+        ranked.where(F.col("_rank") <= 2)
         .groupBy("fund")
-        .agg(F.max("date").alias("start_date"))
-    )
-    return latest.join(earlier, "fund", "left").select(
-        "fund",
-        F.coalesce("start_date", "end_date").alias("start_date"),
-        "end_date",
-        "date_count",
+        .agg(
+            F.max(F.when(F.col("_rank") == 1, F.col("date"))).alias("end_date"),
+            F.max(F.when(F.col("_rank") == 2, F.col("date"))).alias("_previous"),
+            F.max("_count").cast("long").alias("date_count"),
+        )
+        .select("fund", F.coalesce("_previous", "end_date").alias("start_date"), "end_date", "date_count")
     )
 
 

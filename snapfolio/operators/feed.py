@@ -22,6 +22,7 @@ from snapfolio.functions.numbers import parse_number
 from snapfolio.functions.text import clean_name, clean_ticker, utrim
 from snapfolio.operators.diff import classify_status, position_delta
 from snapfolio.schema import JUNK_TICKERS
+from snapfolio.session import materialize
 
 GROUP = ["fund", "feed_day", "version"]
 
@@ -104,6 +105,11 @@ def conform_lines(feed: DataFrame, registry: DataFrame) -> DataFrame:
     return lines.withColumn("kept", kept).withColumn("bad", kept & bad)
 
 
+def conformed_feed(feed: DataFrame, registry: DataFrame) -> DataFrame:
+    """:func:`conform_lines`, materialized once for jobs that read it several times."""
+    return materialize(conform_lines(feed, registry))
+
+
 def group_date(as_of_date: Column, published_at: Column) -> Column:
     """A group's date: its date column, else the UTC date of its latest publication."""
     return F.coalesce(as_of_date, F.to_date(published_at))
@@ -155,7 +161,7 @@ def snapshot_choice(groups: DataFrame) -> DataFrame:
 
 def feed_snapshots(feed: DataFrame, registry: DataFrame) -> DataFrame:
     """One validated snapshot per fund and date, the latest published group winning whole."""
-    lines = conform_lines(feed, registry)
+    lines = conformed_feed(feed, registry)
     winners = snapshot_choice(validated_groups(lines)).where(F.col("status") == "loaded").select(*GROUP, "date")
     return last_per_ticker(lines).join(winners, GROUP).select(
         "fund", "date", "ticker", "name", "shares", "market_value", "weight"
@@ -164,7 +170,7 @@ def feed_snapshots(feed: DataFrame, registry: DataFrame) -> DataFrame:
 
 def feed_ingest_report(feed: DataFrame, registry: DataFrame) -> DataFrame:
     """Per group: its date, whether it loaded, failed or was superseded, and rows loaded."""
-    lines = conform_lines(feed, registry)
+    lines = conformed_feed(feed, registry)
     choice = snapshot_choice(validated_groups(lines))
     loaded_rows = last_per_ticker(lines).groupBy(*GROUP).agg(F.count(F.lit(1)).cast("long").alias("_rows"))
     return choice.join(loaded_rows, GROUP, "left").select(
@@ -179,7 +185,7 @@ def feed_ingest_report(feed: DataFrame, registry: DataFrame) -> DataFrame:
 
 def feed_corrections(feed: DataFrame, registry: DataFrame) -> DataFrame:
     """Diff of version 0 against version 1 for every fund and day valid in both."""
-    lines = conform_lines(feed, registry)
+    lines = conformed_feed(feed, registry)
     valid = validated_groups(lines).where(F.col("valid") & (F.col("kept_rows") > 0)).select(*GROUP)
     kept = last_per_ticker(lines).join(valid, GROUP)
     both = valid.groupBy("fund", "feed_day").agg(F.countDistinct("version").alias("_n")).where(F.col("_n") == 2).drop("_n")

@@ -77,3 +77,14 @@ def storage_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's written tables, below the shared checkpoint folder."""
     base = shared_folder(spark)
     return f"{base.rstrip('/')}/snapfolio/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return it read back.
+
+    Used where a job reads one expensive intermediate (decoded files, conformed rows)
+    several times: it is computed once, and a lost executor re-reads the checkpoint
+    instead of recomputing the whole lineage.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint()

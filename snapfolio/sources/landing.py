@@ -14,6 +14,7 @@ from snapfolio.functions.dates import date_from_stem, file_extension, file_stem
 from snapfolio.functions.text import normalize_header, utrim
 from snapfolio.operators.ranking import global_row_number
 from snapfolio.schema import FIELD_ALIASES, HOLDINGS_EXTENSIONS
+from snapfolio.session import materialize
 from snapfolio.sources.csv_text import scan_csv
 from snapfolio.sources.workbooks import scan_workbooks
 
@@ -118,9 +119,9 @@ def landed_raw(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     csv_rows = scan_csv(nonempty.where(ext == "csv"), detect_preamble=True).select(
         F.col("file_id").alias("source_id"), "row_no", "header", "cells"
     )
-    # Both uses of the decoded sheets read one shuffle output, so each workbook is
+    # Both uses of the decoded sheets read one materialized copy, so each workbook is
     # decoded once.
-    sheets = with_picked_sheet(scan_workbooks(nonempty.where(ext != "csv")))
+    sheets = materialize(with_picked_sheet(scan_workbooks(nonempty.where(ext != "csv"))))
     sheet_rows = sheets.where(F.col("error").isNull() & F.col("picked")).select(
         F.col("file_id").alias("source_id"), "row_no", "header", "cells"
     )
