@@ -40,9 +40,12 @@ def weight_fallback(norm: Column) -> Column:
     return F.when(F.size(like) > 0, rightmost(norm, F.element_at(like, 1)))
 
 
-def column_positions(header: Column) -> dict[str, Column]:
-    """Per canonical field, the 0-based column chosen by alias priority (null if none)."""
-    norm = normalized_headers(header)
+def column_positions(header: Column, norm: Column | None = None) -> dict[str, Column]:
+    """Per canonical field, the 0-based column chosen by alias priority (null if none).
+
+    ``norm`` is the header already normalised, when the caller holds it as a column.
+    """
+    norm = normalized_headers(header) if norm is None else norm
     cols = {
         field: F.coalesce(*[rightmost(norm, alias) for alias in FIELD_ALIASES[field]])
         for field in FIELDS
@@ -73,16 +76,24 @@ def conform_rows(raw: DataFrame, sources: DataFrame, fund_from_account: bool = T
     ``shares``, ``market_value``, ``weight``, ``junk``, ``kept``, ``duplicate``, ``date``,
     ``date_source`` and ``invalid`` (the source has a kept record with an empty name).
     """
-    pos = column_positions(F.col("header"))
-    norm = normalized_headers(F.col("header"))
+    # The header is normalised once per row; every alias lookup reads that column.
+    rows = raw.join(sources, "source_id").withColumn("_norm", normalized_headers(F.col("header")))
+    norm = F.col("_norm")
+    pos = column_positions(F.col("header"), norm)
     account = F.coalesce(*[F.when(F.array_position(F.col("header"), h) > 0, F.array_position(F.col("header"), h) - 1) for h in FUND_HEADERS])
     date_cols = [rightmost(norm, h) for h in DATE_HEADERS]
-    rows = raw.join(sources, "source_id").select(
+    rows = rows.select(
+        "*",
+        *[pos[f].alias(f"_{f}_col") for f in FIELDS],
+        account.alias("_account_col"),
+        *[c.alias(f"_date{i}_col") for i, c in enumerate(date_cols)],
+    )
+    rows = rows.select(
         "*",
-        missing_fields(pos).alias("missing"),
-        *[cell_at(F.col("cells"), pos[f]).alias(f"_{f}") for f in FIELDS],
-        cell_at(F.col("cells"), account).alias("_account"),
-        *[cell_at(F.col("cells"), c).alias(f"_date{i}") for i, c in enumerate(date_cols)],
+        missing_fields({f: F.col(f"_{f}_col") for f in FIELDS}).alias("missing"),
+        *[cell_at(F.col("cells"), F.col(f"_{f}_col")).alias(f"_{f}") for f in FIELDS],
+        cell_at(F.col("cells"), F.col("_account_col")).alias("_account"),
+        *[cell_at(F.col("cells"), F.col(f"_date{i}_col")).alias(f"_date{i}") for i in range(len(date_cols))],
     )
     ticker = clean_ticker(F.col("_ticker"))
     account_fund = F.nullif(F.upper(utrim(F.col("_account"))), F.lit("")) if fund_from_account else F.lit(None)
