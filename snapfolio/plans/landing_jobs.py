@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapfolio.functions.dates import file_extension
 from snapfolio.functions.text import normalize_header
 from snapfolio.operators import backfill as loads
-from snapfolio.operators.conform import FIELDS, column_positions, missing_fields, rejected_rows
+from snapfolio.operators.conform import FIELDS, column_positions, conformed_positions, missing_fields, rejected_rows
 from snapfolio.session import storage_dir
 from snapfolio.sources import landing
 from snapfolio.sources.csv_text import scan_csv
@@ -100,8 +100,6 @@ def resolve_as_of_date(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Typed, validated holdings rows of every good landed file."""
-    from snapfolio.operators.conform import conformed_positions
-
     rows, outcomes, _ = loads.conform_landed(_landed(spark, root))
     return conformed_positions(rows, outcomes).select(
         F.col("source_id").alias("file_id"), "fund", "date", "ticker", "name", "shares", "market_value", "weight"
@@ -140,3 +138,34 @@ def backfill(spark: SparkSession, root: str, store_path: str | None = None) -> D
 def backfill_date_override(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Backfill with one date forced on every file (2024-12-31 here)."""
     return _load(spark, root, OVERRIDE_DATE, store_path)
+
+
+# --- the same results in DuckDB SQL ---------------------------------------------------
+
+_NAME_SQL = "regexp_extract(path, '[^/]*$')"
+_STEM_SQL = f"CASE WHEN contains({_NAME_SQL}, '.') THEN regexp_extract({_NAME_SQL}, '^(.*)\\.[^.]*$', 1) ELSE {_NAME_SQL} END"
+_EXT_SQL = f"lower(CASE WHEN contains({_NAME_SQL}, '.') THEN regexp_extract({_NAME_SQL}, '\\.([^.]*)$', 1) ELSE '' END)"
+
+DISCOVER_FILES_SQL = f"""
+SELECT file_id, path, ROW_NUMBER() OVER (ORDER BY string_split(path, '/'), file_id) AS path_order
+FROM landed_files WHERE {_EXT_SQL} IN ('csv', 'xlsx', 'xlsm', 'xls')"""
+
+_YMD = "'(\\d{4})[-_](\\d{2})[-_](\\d{2})'"
+_MDY = "'(\\d{2})[-_](\\d{2})[-_](\\d{4})'"
+
+DATE_FROM_FILENAME_SQL = f"""
+WITH s AS (SELECT file_id, {_STEM_SQL} AS stem FROM landed_files)
+SELECT file_id,
+  CAST(COALESCE(
+    try_strptime(regexp_extract(stem, {_YMD}, 1) || '-' || regexp_extract(stem, {_YMD}, 2) || '-'
+                 || regexp_extract(stem, {_YMD}, 3), '%Y-%m-%d'),
+    try_strptime(regexp_extract(stem, {_MDY}, 3) || '-' || regexp_extract(stem, {_MDY}, 1) || '-'
+                 || regexp_extract(stem, {_MDY}, 2), '%Y-%m-%d')) AS DATE) AS name_date
+FROM s"""
+
+DUPLICATE_FILES_SQL = """
+SELECT file_id, original_file_id FROM (
+  SELECT file_id, first_value(file_id) OVER (PARTITION BY content ORDER BY landed_at, file_id)
+           AS original_file_id
+  FROM landed_files WHERE octet_length(content) > 0)
+WHERE file_id <> original_file_id"""
