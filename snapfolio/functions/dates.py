@@ -62,3 +62,8 @@ def parse_date_text(c: Column | str) -> Column:
     """Date text as month/day/year with a four-digit year, or ISO year-month-day."""
     text = utrim(col_of(c))
     return F.coalesce(*[F.try_to_date(text, fmt) for fmt in DATE_TEXT_FORMATS])
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(col_of(ts), F.current_timezone()))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapfolio.functions.dates import parse_date_text
+from snapfolio.functions.dates import parse_date_text, utc_date
 from snapfolio.functions.numbers import parse_number
 from snapfolio.functions.text import clean_name, clean_ticker, utrim
 from snapfolio.operators.diff import classify_status, position_delta
@@ -100,7 +100,7 @@ def conform_lines(feed: DataFrame, registry: DataFrame) -> DataFrame:
         F.max("published_at").over(g).alias("group_published_at"),
     )
     kept = ~F.col("junk") & F.col("shares").isNotNull() & F.col("market_value").isNotNull() & F.col("weight").isNotNull()
-    line_date = F.coalesce(F.col("as_of_date"), F.to_date("published_at"))
+    line_date = F.coalesce(F.col("as_of_date"), utc_date("published_at"))
     bad = (utrim(F.col("ticker")) == "") | (utrim(F.col("name")) == "") | line_date.isNull()
     return lines.withColumn("kept", kept).withColumn("bad", kept & bad)
 
@@ -112,7 +112,7 @@ def conformed_feed(feed: DataFrame, registry: DataFrame) -> DataFrame:
 
 def group_date(as_of_date: Column, published_at: Column) -> Column:
     """A group's date: its date column, else the UTC date of its latest publication."""
-    return F.coalesce(as_of_date, F.to_date(published_at))
+    return F.coalesce(as_of_date, utc_date(published_at))
 
 
 def validated_groups(lines: DataFrame) -> DataFrame:
