@@ -95,6 +95,9 @@ def conform_rows(raw: DataFrame, sources: DataFrame, fund_from_account: bool = T
         cell_at(F.col("cells"), F.col("_account_col")).alias("_account"),
         *[cell_at(F.col("cells"), F.col(f"_date{i}_col")).alias(f"_date{i}") for i in range(len(date_cols))],
     )
+    # The wide header and cell arrays are not needed past this point; dropping them keeps
+    # the per-source shuffle and sorts narrow.
+    rows = rows.drop("header", "cells", "_norm")
     ticker = clean_ticker(F.col("_ticker"))
     account_fund = F.nullif(F.upper(utrim(F.col("_account"))), F.lit("")) if fund_from_account else F.lit(None)
     rows = rows.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapfolio.session import shared_folder
+from snapfolio.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
@@ -16,14 +16,14 @@ def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFram
     A window without partitions would pull every row into one task. Instead the frame is
     range-sorted in parallel, each row takes its partition and its position inside it,
     and per-partition counts (one row per partition) give each partition's offset. The
-    sorted frame is checkpointed so both uses see the same partitioning.
+    numbered frame is written once so both uses see the same numbers.
     """
-    shared_folder(df.sparkSession)
     ids = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
-    ).checkpoint()
+    )
+    ids = materialize(ids)
     counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

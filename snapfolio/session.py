@@ -80,11 +80,14 @@ def storage_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and return it read back.
+    """Write ``df`` once as a Parquet table in the shared folder and return it read back.
 
     Used where a job reads one expensive intermediate (decoded files, conformed rows)
-    several times: it is computed once, and a lost executor re-reads the checkpoint
-    instead of recomputing the whole lineage.
+    several times: it is computed once, its lineage is cut, and a lost executor re-reads
+    the table instead of recomputing. (A reliable ``checkpoint()`` of an unpersisted
+    frame would compute it twice: once to count, once to write.)
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    path = storage_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

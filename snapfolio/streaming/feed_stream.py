@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from snapfolio.operators import feed as feeds
 from snapfolio.schema import FEED_POSITIONS
-from snapfolio.session import shared_folder, storage_dir
+from snapfolio.session import materialize, shared_folder, storage_dir
 from snapfolio.sources.store import SnapshotStore
 
 WINNERS = "fund string, date date, feed_day date, version int, published_at timestamp"
@@ -52,7 +52,7 @@ class FeedStream:
         touched = feeds.assign_funds(batch, self.registry).select(*feeds.GROUP).distinct()
         lines = feeds.conform_lines(lines_so_far, self.registry).join(touched, feeds.GROUP, "left_semi")
         choice = feeds.snapshot_choice(feeds.validated_groups(lines)).where(F.col("status") == "loaded")
-        candidates = choice.select("fund", "date", "feed_day", "version", "published_at").checkpoint()
+        candidates = materialize(choice.select("fund", "date", "feed_day", "version", "published_at"))
         best = self._recorded(batch_id).groupBy("fund", "date").agg(F.max(winner_key()).alias("_best"))
         applied = (
             candidates.join(best, ["fund", "date"], "left")

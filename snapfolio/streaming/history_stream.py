@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from snapfolio.operators.diff import consecutive_pairs, diff_pairs
 from snapfolio.schema import HOLDINGS, HOLDINGS_COLUMNS
-from snapfolio.session import shared_folder, storage_dir
+from snapfolio.session import materialize, shared_folder, storage_dir
 
 RESULT = T.StructType(
     [
@@ -70,7 +70,7 @@ class HistoryDiffStream:
             .distinct()
         )
         pairs = consecutive_pairs(everything).join(ends, ["fund", "end_date"], "left_semi")
-        changed = diff_pairs(everything, pairs).select(*RESULT_COLUMNS).checkpoint()
+        changed = materialize(diff_pairs(everything, pairs).select(*RESULT_COLUMNS))
         (
             changed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

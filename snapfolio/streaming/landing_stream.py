@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from snapfolio.operators.backfill import arrival_order_key, file_outcomes
 from snapfolio.schema import LANDED_FILES
-from snapfolio.session import shared_folder, storage_dir
+from snapfolio.session import materialize, shared_folder, storage_dir
 from snapfolio.sources.store import SnapshotStore
 
 WINNERS = "fund string, date date, file_id long, landed_at timestamp, path string"
@@ -46,9 +46,9 @@ class LandingStream:
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         shared_folder(self.spark)
-        batch = batch.checkpoint()
+        batch = materialize(batch)
         report, positions, winners = file_outcomes(batch, winner_order=arrival_order_key())
-        winners = winners.select("fund", "date", "file_id", "landed_at", "path").checkpoint()
+        winners = materialize(winners.select("fund", "date", "file_id", "landed_at", "path"))
         best = self._recorded(batch_id).groupBy("fund", "date").agg(F.max(winner_key()).alias("_best"))
         applied = (
             winners.join(best, ["fund", "date"], "left")
