@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapfolio.schema import MISSING_TOKENS
+from snapfolio.schema import FIELD_ALIASES, MISSING_TOKENS
 
 # White space as Python's str.strip() removes it: ASCII blanks and controls, the
 # information separators, and the Unicode spaces (no-break, en/em, ideographic, ...).
@@ -63,3 +63,8 @@ def ticker_equals(ticker: Column | str, wanted: Column | str) -> Column:
     return (
         F.upper(F.coalesce(col_of(ticker), F.lit(""))) == F.upper(w)
     ) & w.isNotNull()
+
+
+def has_ticker_header(header: Column | str) -> Column:
+    """True when a header array holds a column that normalises exactly to a ticker alias."""
+    return F.exists(col_of(header), lambda h: normalize_header(h).isin(FIELD_ALIASES["ticker"]))

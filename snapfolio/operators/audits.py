@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfolio.functions.text import contains_cash, ticker_equals, utrim
-from snapfolio.operators.diff import available_dates, history_diff
+from snapfolio.operators.diff import PAIR_KEYS, available_dates, consecutive_pairs, history_diff, side_rows
 from snapfolio.operators.positions import with_sweep_ticker
 from snapfolio.operators.totals import snapshot_aum
 
@@ -116,3 +116,52 @@ def position_spells(holdings: DataFrame) -> DataFrame:
         F.max("date").alias("last_date"),
         F.count(F.lit(1)).cast("long").alias("snapshot_count"),
     ).drop("_run")
+
+
+def name_changes(holdings: DataFrame) -> DataFrame:
+    """Positions held on both dates of a consecutive pair under a different name.
+
+    The diff shows only the later name, so renames (corporate actions, data fixes) are
+    listed here: one row per fund, pair, ticker and distinct (start name, end name).
+    """
+    pairs = consecutive_pairs(holdings)
+    start = side_rows(holdings, pairs, "start").select(*PAIR_KEYS, "ticker", "start_name")
+    end = side_rows(holdings, pairs, "end").select(*PAIR_KEYS, "ticker", "end_name")
+    return (
+        start.join(end, PAIR_KEYS + ["ticker"])
+        .where(F.col("start_name") != F.col("end_name"))
+        .select(*PAIR_KEYS, "ticker", "start_name", "end_name")
+        .distinct()
+    )
+
+
+TOP_POSITIONS = 10
+
+
+def _share_of_total(value):
+    return F.when(F.col("total_aum") != 0, value / F.col("total_aum") * 100)
+
+
+def concentration_history(holdings: DataFrame, top: int = TOP_POSITIONS) -> DataFrame:
+    """Per snapshot: the share of assets in its ``top`` largest positions by value.
+
+    ``top_share`` is 100 times their summed market value over the snapshot's total
+    (null when the total is 0); ``largest_ticker`` and ``largest_share`` describe the
+    single largest position (ties by ticker). The ranking is a group limit, so a large
+    snapshot sends only its ``top`` rows per partition through the shuffle.
+    """
+    w = Window.partitionBy("fund", "date").orderBy(F.col("market_value").desc(), F.col("ticker").asc())
+    best = holdings.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= top)
+    tops = best.groupBy("fund", "date").agg(
+        F.sum("market_value").alias("_top_value"),
+        F.min(F.when(F.col("_rank") == 1, F.struct("ticker", "market_value"))).alias("_largest"),
+    )
+    totals = snapshot_aum(holdings)
+    return totals.join(tops, ["fund", "date"]).select(
+        "fund",
+        "date",
+        "total_aum",
+        _share_of_total(F.col("_top_value")).alias("top_share"),
+        F.col("_largest.ticker").alias("largest_ticker"),
+        _share_of_total(F.col("_largest.market_value")).alias("largest_share"),
+    )

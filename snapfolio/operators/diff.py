@@ -84,7 +84,7 @@ def consecutive_pairs(holdings: DataFrame) -> DataFrame:
     )
 
 
-def _side(holdings: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
+def side_rows(holdings: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
     """Holdings rows of each pair's ``side`` date, tagged with the pair."""
     date_col = f"{side}_date"
     p = pairs.select(*PAIR_KEYS).distinct()
@@ -122,8 +122,8 @@ def diff_pairs(holdings: DataFrame, pairs: DataFrame) -> DataFrame:
     numbers are never null, so a null side means the position is absent there. Dates
     with no rows make every position added or removed.
     """
-    start = _side(holdings, pairs, "start")
-    end = _side(holdings, pairs, "end")
+    start = side_rows(holdings, pairs, "start")
+    end = side_rows(holdings, pairs, "end")
     joined = start.join(end, PAIR_KEYS + ["ticker"], "full")
     # A pair whose dates hold no rows on one side still keeps the other side's rows.
     return joined.select(

@@ -276,6 +276,16 @@ def position_spells(spark: SparkSession, root: str) -> DataFrame:
     return audits.position_spells(_holdings(spark, root))
 
 
+def name_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Positions held across a consecutive pair under a different name."""
+    return audits.name_changes(_holdings(spark, root))
+
+
+def concentration_history(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each snapshot's assets in its ten largest positions."""
+    return audits.concentration_history(_holdings(spark, root))
+
+
 # --- the same results in DuckDB SQL ---------------------------------------------------
 
 # Unicode white space for trimming in DuckDB's regular expressions.
@@ -578,3 +588,28 @@ FORMAT_REPORT_SQL = (
     + "CASE WHEN weight_end IS NULL THEN '-' ELSE " + _plain_sql("weight_end", 2)
     + " || '%' END AS weight_end_text FROM (" + REPORT_ALL_SQL + ")"
 )
+
+
+NAME_CHANGES_SQL = "WITH " + CONSECUTIVE_PAIRS_SQL + """,
+s AS (SELECT h.fund, p.start_date, p.end_date, h.ticker, h.name
+      FROM holdings h JOIN pairs p ON h.fund = p.fund AND h.date = p.start_date),
+e AS (SELECT h.fund, p.start_date, p.end_date, h.ticker, h.name
+      FROM holdings h JOIN pairs p ON h.fund = p.fund AND h.date = p.end_date)
+SELECT DISTINCT s.fund, s.start_date, s.end_date, s.ticker, s.name AS start_name, e.name AS end_name
+FROM s JOIN e ON s.fund = e.fund AND s.start_date = e.start_date AND s.end_date = e.end_date
+             AND s.ticker = e.ticker
+WHERE s.name <> e.name"""
+
+CONCENTRATION_HISTORY_SQL = """
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY fund, date ORDER BY market_value DESC, ticker)
+                     AS rk FROM holdings),
+t AS (SELECT fund, date, SUM(market_value) AS total_aum FROM holdings GROUP BY fund, date),
+top AS (SELECT fund, date, SUM(market_value) AS top_value,
+               first(ticker ORDER BY rk) AS largest_ticker,
+               first(market_value ORDER BY rk) AS largest_value
+        FROM r WHERE rk <= 10 GROUP BY fund, date)
+SELECT t.fund, t.date, t.total_aum,
+       CASE WHEN t.total_aum <> 0 THEN top.top_value / t.total_aum * 100 END AS top_share,
+       top.largest_ticker,
+       CASE WHEN t.total_aum <> 0 THEN top.largest_value / t.total_aum * 100 END AS largest_share
+FROM t JOIN top ON t.fund = top.fund AND t.date = top.date"""

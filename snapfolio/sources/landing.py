@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfolio.functions.dates import date_from_stem, file_extension, file_stem
-from snapfolio.functions.text import normalize_header, utrim
+from snapfolio.functions.text import has_ticker_header, utrim
 from snapfolio.operators.ranking import global_row_number
-from snapfolio.schema import FIELD_ALIASES, HOLDINGS_EXTENSIONS
+from snapfolio.schema import HOLDINGS_EXTENSIONS
 from snapfolio.session import materialize
 from snapfolio.sources.csv_text import scan_csv
 from snapfolio.sources.workbooks import scan_workbooks
@@ -89,11 +89,6 @@ def landing_sources(landed: DataFrame, override_date=None) -> DataFrame:
     )
 
 
-def has_ticker_header(header: Column) -> Column:
-    """True when a header normalises exactly to one of the ticker aliases."""
-    return F.exists(header, lambda h: normalize_header(h).isin(FIELD_ALIASES["ticker"]))
-
-
 def with_picked_sheet(sheets: DataFrame) -> DataFrame:
     """Sheet rows with ``picked``: the row's sheet is the first with a ticker header in its
     workbook, else the workbook's first sheet with data."""

@@ -42,6 +42,8 @@ CASES = [
     ("format_currency", q.FORMAT_CURRENCY_SQL),
     ("format_delta", q.FORMAT_DELTA_SQL),
     ("format_report", q.FORMAT_REPORT_SQL),
+    ("name_changes", q.NAME_CHANGES_SQL),
+    ("concentration_history", q.CONCENTRATION_HISTORY_SQL),
 ]
 
 
