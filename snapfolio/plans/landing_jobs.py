@@ -74,7 +74,7 @@ def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
     """Every header field of every read landed file, with its normalised key."""
     return _headers(spark, root).select(
         "file_id", F.posexplode("header").alias("col_no", "header")
-    ).select("file_id", F.col("col_no").cast("int").alias("col_no"), "header", normalize_header("header").alias("normalized"))
+    ).select("file_id", F.col("col_no").cast("int").alias("col_no"), "header", F.coalesce(normalize_header("header"), F.lit("")).alias("normalized"))
 
 
 def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
