@@ -316,8 +316,8 @@ diff AS (
          COALESCE(e.shares, 0) - COALESCE(s.shares, 0) AS shares_delta,
          COALESCE(e.market_value, 0) - COALESCE(s.market_value, 0) AS market_value_delta
   FROM s FULL OUTER JOIN e
-    ON s.fund = e.fund AND s.start_date = e.start_date AND s.end_date = e.end_date
-   AND s.ticker = e.ticker)
+    ON s.fund = e.fund AND s.start_date IS NOT DISTINCT FROM e.start_date
+   AND s.end_date IS NOT DISTINCT FROM e.end_date AND s.ticker = e.ticker)
 """
 
 LATEST_PAIR_SQL = """
