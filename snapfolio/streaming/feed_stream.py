@@ -1,9 +1,10 @@
 """Load the shared feed as its files are published; corrections replace what they restate.
 
 The feed is read as a stream. Each micro-batch's lines are appended to an accumulated
-copy (one folder per batch id, rewritten whole on replay). The groups a batch touches
-(fund, feed day, version) are conformed again from all their lines so far, since a
-group is complete only once all lines of its files are in. For each ``(fund, date)``
+copy partitioned by feed day (one folder per batch id, rewritten whole on replay). The
+groups a batch touches (fund, feed day, version) are conformed again from all their
+lines so far, since a group is complete only once all lines of its files are in; only
+the touched days' partitions are read back. For each ``(fund, date)``
 the valid group published last (ties by higher version) wins, compared with the winners
 recorded by earlier batches, so corrections of any age apply and replays or restarts
 give the same final table.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapfolio.operators import feed as feeds
 from snapfolio.schema import FEED_POSITIONS
@@ -21,6 +23,9 @@ from snapfolio.sources.store import SnapshotStore
 
 WINNERS = "fund string, date date, feed_day date, version int, published_at timestamp"
 
+# Accumulated feed lines carry the feed day they are partitioned by.
+LINES = T.StructType(FEED_POSITIONS.fields + [T.StructField("line_day", T.DateType())])
+
 
 def winner_key():
     return F.struct(F.col("published_at"), F.col("version"), F.col("feed_day"))
@@ -45,11 +50,22 @@ class FeedStream:
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         shared_folder(self.spark)
-        batch.write.mode("overwrite").parquet(f"{self.lines_path}/batch_id={batch_id}")
-        lines_so_far = self.spark.read.schema(FEED_POSITIONS).parquet(self.lines_path).select(
-            *FEED_POSITIONS.fieldNames()
+        batch = materialize(batch)
+        (
+            batch.withColumn("line_day", feeds.feed_day(F.col("feed_file")))
+            .write.mode("overwrite")
+            .partitionBy("line_day")
+            .parquet(f"{self.lines_path}/batch_id={batch_id}")
         )
         touched = feeds.assign_funds(batch, self.registry).select(*feeds.GROUP).distinct()
+        # Only the feed days the batch touches are read back, pruned by partition.
+        days = touched.select(F.col("feed_day").alias("line_day")).distinct()
+        lines_so_far = (
+            self.spark.read.schema(LINES)
+            .parquet(self.lines_path)
+            .join(days, "line_day", "left_semi")
+            .select(*FEED_POSITIONS.fieldNames())
+        )
         lines = feeds.conform_lines(lines_so_far, self.registry).join(touched, feeds.GROUP, "left_semi")
         choice = feeds.snapshot_choice(feeds.validated_groups(lines)).where(F.col("status") == "loaded")
         candidates = materialize(choice.select("fund", "date", "feed_day", "version", "published_at"))

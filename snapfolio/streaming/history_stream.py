@@ -1,12 +1,15 @@
 """Keep every fund's consecutive-snapshot diff current while holdings rows stream in.
 
-Each micro-batch's rows are appended to an accumulated copy of the stream (one folder per
-batch id, rewritten whole when a batch is replayed, so a restart never doubles rows).
-Only the pairs a batch can change are recomputed: for every ``(fund, date)`` it touches,
-the pair ending on that date and the pair ending on the fund's next date. The result
-table is partitioned by ``(fund, end_date)`` and those partitions are overwritten, which
-also drops the pair a newly arrived date splits in two. Progress is recorded in the
-stream's checkpoint, so a restart resumes at the first unfinished batch.
+Each micro-batch's rows are appended to an accumulated copy of the stream, partitioned
+by date (one folder per batch id, rewritten whole when a batch is replayed, so a restart
+never doubles rows), and its ``(fund, date)`` keys to a small date index. Only the pairs
+a batch can change are recomputed: for every ``(fund, date)`` it touches, the pair
+ending on that date and the pair ending on the fund's next date. Those pairs' rows are
+read through a semi-join on date, so dynamic partition pruning reads only the dates
+involved, not the whole history. The result table is partitioned by
+``(fund, end_date)`` and those partitions are overwritten, which also drops the pair a
+newly arrived date splits in two. Progress is recorded in the stream's checkpoint, so a
+restart resumes at the first unfinished batch.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapfolio.operators.diff import consecutive_pairs, diff_pairs
+from snapfolio.operators.diff import diff_pairs
 from snapfolio.schema import HOLDINGS, HOLDINGS_COLUMNS
 from snapfolio.session import materialize, shared_folder, storage_dir
 
@@ -31,6 +34,7 @@ RESULT = T.StructType(
     ]
 )
 RESULT_COLUMNS = [f.name for f in RESULT.fields]
+DATE_INDEX = "fund string, date date"
 
 
 class HistoryDiffStream:
@@ -40,6 +44,7 @@ class HistoryDiffStream:
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.rows_path = f"{self.state_dir}/rows"
+        self.dates_path = f"{self.state_dir}/dates"
         self.result_path = f"{self.state_dir}/diff"
         self.checkpoint = f"{self.state_dir}/_checkpoint"
 
@@ -51,26 +56,34 @@ class HistoryDiffStream:
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         shared_folder(self.spark)
-        batch = batch.select(*HOLDINGS_COLUMNS)
-        (
-            batch.write.mode("overwrite")
-            .parquet(f"{self.rows_path}/batch_id={batch_id}")
-        )
+        batch = materialize(batch.select(*HOLDINGS_COLUMNS))
+        batch.write.mode("overwrite").partitionBy("date").parquet(f"{self.rows_path}/batch_id={batch_id}")
         touched = batch.select("fund", "date").distinct()
+        touched.write.mode("overwrite").parquet(f"{self.dates_path}/batch_id={batch_id}")
         if touched.isEmpty():
             return
-        everything = self.accumulated()
-        dates = everything.select("fund", "date").distinct()
-        nxt = dates.select(
-            "fund", "date", F.lead("date").over(Window.partitionBy("fund").orderBy("date")).alias("_next")
+        dates = self.spark.read.schema(DATE_INDEX).parquet(self.dates_path).select("fund", "date").distinct()
+        w = Window.partitionBy("fund").orderBy("date")
+        ordered = dates.select(
+            "fund", "date", F.lag("date").over(w).alias("_prev"), F.lead("date").over(w).alias("_next")
         )
         ends = (
-            nxt.join(touched, ["fund", "date"])
+            ordered.join(touched, ["fund", "date"])
             .select("fund", F.explode(F.array_compact(F.array("date", "_next"))).alias("end_date"))
             .distinct()
         )
-        pairs = consecutive_pairs(everything).join(ends, ["fund", "end_date"], "left_semi")
-        changed = materialize(diff_pairs(everything, pairs).select(*RESULT_COLUMNS))
+        pairs = (
+            ordered.where(F.col("_prev").isNotNull())
+            .select("fund", F.col("_prev").alias("start_date"), F.col("date").alias("end_date"))
+            .join(ends, ["fund", "end_date"], "left_semi")
+        )
+        needed = (
+            pairs.select(F.col("start_date").alias("date"))
+            .union(pairs.select(F.col("end_date").alias("date")))
+            .distinct()
+        )
+        rows = self.accumulated().join(needed, "date", "left_semi")
+        changed = materialize(diff_pairs(rows, pairs).select(*RESULT_COLUMNS))
         (
             changed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
