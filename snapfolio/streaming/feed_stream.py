@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from snapfolio.operators import feed as feeds
 from snapfolio.schema import FEED_POSITIONS
 from snapfolio.session import materialize, shared_folder, storage_dir
-from snapfolio.sources.store import SnapshotStore
+from snapfolio.sources.store import EmptyBatchError, SnapshotStore
 
 WINNERS = "fund string, date date, feed_day date, version int, published_at timestamp"
 
@@ -78,8 +78,10 @@ class FeedStream:
         rows = feeds.last_per_ticker(lines).join(applied, feeds.GROUP).select(
             "fund", "date", "ticker", "name", "shares", "market_value", "weight"
         )
-        if not rows.isEmpty():
+        try:
             self.store.replace(rows)
+        except EmptyBatchError:
+            pass  # nothing in this batch beats the recorded winners
         candidates.write.mode("overwrite").parquet(f"{self.winners_path}/batch_id={batch_id}")
 
     def run(self, source: DataFrame) -> None:

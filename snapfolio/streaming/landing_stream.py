@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from snapfolio.operators.backfill import arrival_order_key, file_outcomes
 from snapfolio.schema import LANDED_FILES
 from snapfolio.session import materialize, shared_folder, storage_dir
-from snapfolio.sources.store import SnapshotStore
+from snapfolio.sources.store import EmptyBatchError, SnapshotStore
 
 WINNERS = "fund string, date date, file_id long, landed_at timestamp, path string"
 
@@ -46,7 +46,6 @@ class LandingStream:
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         shared_folder(self.spark)
-        batch = materialize(batch)
         report, positions, winners = file_outcomes(batch, winner_order=arrival_order_key())
         winners = materialize(winners.select("fund", "date", "file_id", "landed_at", "path"))
         best = self._recorded(batch_id).groupBy("fund", "date").agg(F.max(winner_key()).alias("_best"))
@@ -56,8 +55,10 @@ class LandingStream:
             .select("fund", "date")
         )
         batch_rows = positions.join(applied, ["fund", "date"], "left_semi")
-        if not batch_rows.isEmpty():
+        try:
             self.store.replace(batch_rows)
+        except EmptyBatchError:
+            pass  # nothing in this batch beats the recorded winners
         winners.write.mode("overwrite").parquet(f"{self.winners_path}/batch_id={batch_id}")
         report.write.mode("overwrite").parquet(f"{self.report_path}/batch_id={batch_id}")
 
