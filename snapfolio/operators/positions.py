@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfolio.functions.text import contains_cash, ticker_equals
+from snapfolio.operators.ranking import rank_within_groups
 
 
 def ranked(diff: DataFrame, ascending: bool, keys: list[str], name: str = "position_rank") -> DataFrame:
-    """Add a 1-based rank within ``keys`` by value delta, ties by ticker, then name."""
+    """Add a 1-based rank within ``keys`` by value delta, ties by ticker, then name.
+
+    Ranked with a range sort over all groups, so one fund with most of the positions is
+    not ranked in a single task.
+    """
     delta = F.col("market_value_delta")
     order = [delta.asc() if ascending else delta.desc(), F.col("ticker").asc(), F.col("name").asc()]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return diff.withColumn(name, F.row_number().over(w).cast("long"))
+    return rank_within_groups(diff, keys, order, name)
 
 
 def added_positions(diff: DataFrame, keys: list[str] | None = None) -> DataFrame:
