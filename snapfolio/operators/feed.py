@@ -6,10 +6,10 @@ in the files of one feed day and version: the day comes from the file's folders
 (``feeds/2024/01/08/...``), and files named ``*_r1.csv`` are version 1 (a later
 correction of that day), others version 0. Lines are ordered by file, then line number.
 
-Every group-level value (weight denominator, first date text, latest publication,
-validity) is a window over the group, so the feed is shuffled once by group key and the
-later per-ticker steps reuse that partitioning. Groups are bounded by one fund's
-positions on one day, however many lines the feed holds for the fund overall.
+Group-level values (weight denominator, first date text, latest publication, validity)
+are partial aggregates per group joined back to the lines, so even a very large daily
+group of one fund is summed across many tasks; the per-ticker "last line wins" step is
+a window per group and ticker.
 """
 
 from __future__ import annotations
@@ -89,15 +89,20 @@ def conform_lines(feed: DataFrame, registry: DataFrame) -> DataFrame:
         parse_number("weightings").alias("given_weight"),
         ticker.isin(JUNK_TICKERS).alias("junk"),
     )
-    g = Window.partitionBy(*GROUP)
-    denominator = F.sum(F.when(~F.col("junk"), F.col("market_value"))).over(g)
+    # Group figures are partial aggregates joined back, so a fund whose daily group is
+    # very large is still summed across many tasks.
     dated = F.when(F.col("date_text").isNotNull() & (F.col("date_text") != ""), F.struct("feed_file", "line_no", "date_text"))
-    imputed = F.when(denominator != 0, F.col("market_value") / denominator * 100)
-    lines = lines.select(
-        "*",
+    figures = lines.groupBy(*GROUP).agg(
+        F.sum(F.when(~F.col("junk"), F.col("market_value"))).alias("_denominator"),
+        parse_date_text(F.min(dated)["date_text"]).alias("as_of_date"),
+        F.max("published_at").alias("group_published_at"),
+    )
+    imputed = F.when(F.col("_denominator") != 0, F.col("market_value") / F.col("_denominator") * 100)
+    lines = lines.join(figures, GROUP).select(
+        *lines.columns,
         F.coalesce(F.col("given_weight"), imputed).alias("weight"),
-        parse_date_text(F.min(dated).over(g)["date_text"]).alias("as_of_date"),
-        F.max("published_at").over(g).alias("group_published_at"),
+        "as_of_date",
+        "group_published_at",
     )
     kept = ~F.col("junk") & F.col("shares").isNotNull() & F.col("market_value").isNotNull() & F.col("weight").isNotNull()
     line_date = F.coalesce(F.col("as_of_date"), utc_date("published_at"))

@@ -60,10 +60,14 @@ def duplicate_files(landed: DataFrame) -> DataFrame:
         F.sha2(F.col("content"), 256).alias("_sha"),
         F.length("content").alias("_len"),
     )
-    w = Window.partitionBy("_sha", "_len").orderBy("landed_at", "file_id")
-    firsts = keyed.select(
-        "file_id", F.first("file_id").over(w).alias("original_file_id")
-    ).where(F.col("file_id") != F.col("original_file_id"))
+    # The earliest file per content is an aggregate, so many copies of one file are
+    # reduced across tasks rather than gathered into one.
+    earliest = keyed.groupBy("_sha", "_len").agg(
+        F.min(F.struct("landed_at", "file_id"))["file_id"].alias("original_file_id")
+    )
+    firsts = keyed.join(earliest, ["_sha", "_len"]).select("file_id", "original_file_id").where(
+        F.col("file_id") != F.col("original_file_id")
+    )
     content = landed.select("file_id", "content")
     a = content.select(F.col("file_id"), F.col("content").alias("_a"))
     b = content.select(F.col("file_id").alias("original_file_id"), F.col("content").alias("_b"))
