@@ -24,6 +24,9 @@ def feed(spark, lines):
     return spark.createDataFrame(lines, FEED_POSITIONS)
 
 
+# Feed lines in these tests are made up for the test.
+
+
 def test_feed_assigns_case_insensitive_accounts_and_one_date(spark):
     f = "feeds/2024/01/08/holdings_segment_000.csv"
     lines = [

@@ -12,6 +12,7 @@ from snapfolio.schema import COMPARE_REQUESTS, FUND_REGISTRY, HOLDINGS
 
 D1, D2 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
 
+# Two snapshots of a fund, made up for the test.
 ROWS = [
     ("F", D1, "AAA", "Alpha Fund", 100.0, 1000.0, 20.0),
     ("F", D1, "BBB", "Beta Fund", 200.0, 2000.0, 40.0),
