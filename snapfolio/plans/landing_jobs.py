@@ -121,23 +121,29 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
-def _load(spark: SparkSession, root: str, override_date, store_path: str | None) -> DataFrame:
-    _, positions = loads.file_results(_landed(spark, root), override_date)
+def _load(spark: SparkSession, root: str, override_date, store_path: str | None, report_path: str | None) -> DataFrame:
+    report, positions = loads.file_results(_landed(spark, root), override_date)
+    # Every file's outcome (loaded, failed with its error, or superseded) is kept.
+    report.write.mode("overwrite").parquet(report_path or storage_dir(spark, "ingest_report"))
     store = SnapshotStore(spark, store_path or storage_dir(spark, "holdings"))
     store.create(read_table(spark, root, "holdings"))
     store.replace(positions)
     return store.read()
 
 
-def backfill(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+def backfill(
+    spark: SparkSession, root: str, store_path: str | None = None, report_path: str | None = None
+) -> DataFrame:
     """Load every landed holdings file; per fund and date the last good file in path order
-    wins, and failed files write nothing."""
-    return _load(spark, root, None, store_path)
+    wins, and failed files write nothing. Each file's outcome is written to a report."""
+    return _load(spark, root, None, store_path, report_path)
 
 
-def backfill_date_override(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+def backfill_date_override(
+    spark: SparkSession, root: str, store_path: str | None = None, report_path: str | None = None
+) -> DataFrame:
     """Backfill with one date forced on every file (2024-12-31 here)."""
-    return _load(spark, root, OVERRIDE_DATE, store_path)
+    return _load(spark, root, OVERRIDE_DATE, store_path, report_path)
 
 
 # --- the same results in DuckDB SQL ---------------------------------------------------

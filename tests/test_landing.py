@@ -221,3 +221,20 @@ def test_duplicate_files_compares_bytes(spark):
         ],
     )
     assert [(r.file_id, r.original_file_id) for r in landing.duplicate_files(files).collect()] == [(2, 1)]
+
+
+def test_backfill_job_writes_store_and_report(spark, sf0001):
+    from snapfolio.plans import landing_jobs
+    from snapfolio.session import storage_dir
+
+    store_path, report_path = storage_dir(spark, "test-bf-store"), storage_dir(spark, "test-bf-report")
+    merged = landing_jobs.backfill(spark, sf0001, store_path=store_path, report_path=report_path)
+    report = spark.read.parquet(report_path)
+    statuses = {r.status for r in report.collect()}
+    assert statuses <= {"loaded", "failed", "superseded"} and "loaded" in statuses
+    loaded = report.where(F.col("status") == "loaded").agg(F.sum("rows_loaded")).first()[0]
+    assert loaded > 0
+    # Running the same load again gives the same table.
+    first = sorted(tuple(r) for r in merged.collect())
+    again = landing_jobs.backfill(spark, sf0001, store_path=store_path, report_path=report_path)
+    assert sorted(tuple(r) for r in again.collect()) == first
