@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from snapfolio.functions.numbers import parse_number
 from snapfolio.operators import diff
 from snapfolio.schema import HOLDINGS
 
@@ -65,3 +67,30 @@ def test_a_snapshot_against_itself_has_zero_deltas(spark, start):
     assert d.where((F.col("shares_delta") != 0) | (F.col("market_value_delta") != 0)).count() == 0
     assert d.where(F.col("status") != "changed").count() == 0
     assert d.count() == len(start)
+
+
+NUMBER_TEXT = st.lists(
+    st.sampled_from(list("0123456789") + ["(", ")", ",", "$", "%", ".", "-", "+", "e", " ", " ", "x"]),
+    max_size=10,
+).map("".join)
+
+
+def python_number(text):
+    """The accounting-number rule in plain Python."""
+    if text is None:
+        return None
+    t = text.strip()
+    if t == "":
+        return None
+    for ch in ",$%)":
+        t = t.replace(ch, "")
+    t = t.replace("(", "-")
+    return float(t) if re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", t) else None
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(NUMBER_TEXT, min_size=1, max_size=200))
+def test_number_parser_matches_plain_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(parse_number("v")).collect()]
+    assert got == [python_number(t) for t in texts]
