@@ -43,10 +43,10 @@ class FeedStream:
         self.checkpoint = f"{self.state_dir}/_checkpoint"
 
     def _recorded(self, batch_id: int) -> DataFrame:
-        try:
-            w = self.spark.read.schema(WINNERS + ", batch_id long").parquet(self.winners_path)
-        except Exception:
-            return self.spark.createDataFrame([], WINNERS + ", batch_id long")
+        """Winners recorded by other batches (a replayed batch ignores its own record)."""
+        empty = f"{self.winners_path}/batch_id=-1"
+        self.spark.createDataFrame([], WINNERS).write.mode("overwrite").parquet(empty)
+        w = self.spark.read.schema(WINNERS + ", batch_id long").parquet(self.winners_path)
         return w.where(F.col("batch_id") != batch_id)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
