@@ -57,7 +57,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_share: float) -> DataFrame
         .distinct()
     )
     same_row = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))
-    beside = keyed.join(materialize(hits), same_row).select(
+    # Hits grow with the documents, so they are never broadcast, however few they look.
+    beside = keyed.join(materialize(hits).hint("merge"), same_row).select(
         "doc_id", "version", "passage", "start", _word_hashes(F.col("text")).alias("words")
     )
 
