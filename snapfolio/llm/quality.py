@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,6 +73,11 @@ def bigrams(text: str | None, numbers: dict[str, int]) -> tuple[np.ndarray, np.n
     return np.unique(before | ids, return_counts=True)
 
 
+def _packed(pairs: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Bigrams and their counts as bytes; a count stops at the most that 16 bits hold."""
+    return pairs.astype(np.uint32).tobytes(), np.minimum(counts, 65535).astype(np.uint16).tobytes()
+
+
 @dataclass
 class KneserNey:
     """A bigram model: ``seen`` holds the discounted probability of each seen bigram; ``words``,
@@ -92,9 +97,13 @@ def _discounts(of_count: dict[int, int]) -> list[float]:
     return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3)]
 
 
-def fit_kneser_ney(trusted: DataFrame, most_words: int = 20_000) -> KneserNey:
-    """Train on the ``text`` of all rows, with the ``most_words`` most frequent words as vocabulary."""
-    texts = trusted.select("text").where("text is not null")
+def fit_kneser_ney(docs: DataFrame, trusted: DataFrame, most_words: int = 20_000) -> KneserNey:
+    """Train on the documents whose ``doc_id`` is in ``trusted``.
+
+    The vocabulary is the ``most_words`` most frequent words of all documents. Texts are never
+    shuffled to find the trusted ones, only their packed bigrams are.
+    """
+    texts = docs.select("doc_id", "text").where("text is not null and doc_id is not null")
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[str] = Counter()
@@ -106,20 +115,29 @@ def fit_kneser_ney(trusted: DataFrame, most_words: int = 20_000) -> KneserNey:
                     found.clear()
         yield pd.DataFrame({"word": list(found), "n": list(found.values())}, columns=["word", "n"])
 
-    counts = texts.mapInPandas(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = texts.select("text").mapInPandas(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(min(most_words, MOST_WORDS)).collect()
     words = [r["word"] for r in top]
 
-    def count_bigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = _Numbers(words)
         for batch in batches:
-            found = [bigrams(t, numbers) for t in batch["text"]]
-            if found:
-                pairs, at = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
-                n = np.bincount(at, weights=np.concatenate([c for _, c in found]), minlength=len(pairs))
-                yield pd.DataFrame({"pair": pairs.astype(np.int64), "n": n.astype(np.int64)})
+            packed = [_packed(*bigrams(t, numbers)) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "pairs": [p for p, _ in packed], "counts": [n for _, n in packed]})
 
-    table = texts.mapInPandas(count_bigrams, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    def count_bigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not any(batch["pairs"]):
+                continue
+            pairs, at = np.unique(np.frombuffer(b"".join(batch["pairs"]), np.uint32), return_inverse=True)
+            n = np.bincount(at, weights=np.frombuffer(b"".join(batch["counts"]), np.uint16), minlength=len(pairs))
+            yield pd.DataFrame({"pair": pairs.astype(np.int64), "n": n.astype(np.int64)})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    ids = trusted.select("doc_id").distinct().hint("merge")  # grows with the documents: not to be broadcast
+    packed = texts.mapInPandas(pack, f"doc_id {kind}, pairs binary, counts binary").join(ids, "doc_id", "left_semi")
+    table = packed.select("pairs", "counts").mapInPandas(count_bigrams, "pair long, n long")
+    table = table.groupBy("pair").agg(F.sum("n").alias("n"))
     table = materialize(
         table.select("pair", "n", F.shiftright("pair", 16).alias("first"), F.col("pair").bitwiseAND(0xFFFF).alias("second"))
     )
@@ -141,14 +159,14 @@ def fit_kneser_ney(trusted: DataFrame, most_words: int = 20_000) -> KneserNey:
     return KneserNey(words, seen, sum(of_count.values()), left_over, follows / follows.sum())
 
 
-def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
-    """Every row of ``docs`` in ``row`` with its ``perplexity`` and number of ``words``, both
-    null for texts without words."""
+def perplexities(docs: DataFrame, model: KneserNey, columns: Sequence[str] | None = None) -> DataFrame:
+    """Every row of ``docs``, or the named columns of it, in ``row`` with its ``perplexity`` and
+    number of ``words``, both null for texts without words."""
     shards = model.n_seen // _BIGRAMS_A_SHARD + 8
     teams = docs.count() // _DOCS_A_GROUP + 1
     words, left_over, follows = model.words, model.left_over, model.follows
     # Rows that repeat both id and text share a key; their sums double alike.
-    keyed = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
+    keyed = docs.select(F.struct(*(columns or ["*"])).alias("row"), "text", F.xxhash64("doc_id", "text").alias("key"))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = _Numbers(words)
@@ -159,14 +177,12 @@ def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
                 shard = pairs * np.uint32(2654435761) % np.uint32(shards)
                 order = np.argsort(shard, kind="stable")
                 ends = np.searchsorted(shard[order], np.arange(shards + 1))
-                pairs, n = pairs[order], np.minimum(n[order], 65535).astype(np.uint16)
-                out += [
-                    (key, s, pairs[a:b].tobytes(), n[a:b].tobytes()) for s, (a, b) in enumerate(zip(ends, ends[1:])) if b > a
-                ]
+                pairs, n = pairs[order], n[order]
+                out += [(key, s, *_packed(pairs[a:b], n[a:b])) for s, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
             yield pd.DataFrame(out, columns=["key", "shard", "pairs", "counts"])
 
     packed = (
-        keyed.select("key", F.col("row.text").alias("text"))
+        keyed.select("key", "text")
         .mapInPandas(deal, "key long, shard int, pairs binary, counts binary")
         .withColumn("team", F.pmod("key", F.lit(teams)).cast("int"))
     )
@@ -193,12 +209,15 @@ def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
         .applyInPandas(answer, "key long, log_p double, n double")
     )
     scores = answers.groupBy("key").agg(F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity"), F.sum("n").alias("words"))
-    return keyed.join(scores, "key", "left").select("row", "perplexity", "words")
+    return keyed.drop("text").join(scores, "key", "left").select("row", "perplexity", "words")
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Every row of ``docs`` in ``row``, with ``perplexity``, ``surprise``, ``threshold`` and ``accepted``.
 
+    ``columns`` are those wanted in ``row``, ``doc_id`` and ``lang`` among them; all by default.
     ``trusted`` lists the ``doc_id`` of trusted documents. Four fifths of them train the model;
     the others, which it has not seen, set each language's threshold: the ``quantile`` of
     their surprise, which is the perplexity with ``USUAL_WORDS`` usual words added. Languages without any take the threshold of all. Texts without words
@@ -206,8 +225,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995)
     """
     ids = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
     trains = F.pmod(F.xxhash64("trusted_id"), F.lit(5)) > 0
-    known = docs.select("doc_id", "text").join(ids.where(trains), F.col("doc_id") == F.col("trusted_id"), "left_semi")
-    scored = materialize(perplexities(docs, fit_kneser_ney(known)))
+    model = fit_kneser_ney(docs, ids.where(trains).select(F.col("trusted_id").alias("doc_id")))
+    scored = materialize(perplexities(docs, model, columns))
     unseen = scored.join(ids.where(~trains), F.col("row.doc_id") == F.col("trusted_id"), "left_semi")
     usual = unseen.agg(F.sum(F.log("perplexity") * F.col("words")) / F.sum("words")).first()[0] or 0.0
     surprise = F.exp((F.log("perplexity") * F.col("words") + usual * USUAL_WORDS) / (F.col("words") + USUAL_WORDS))

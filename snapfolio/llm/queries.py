@@ -54,7 +54,8 @@ def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document and whether its language's threshold accepts it."""
-    judged = judge_quality(_table(spark, folder, "documents"), trusted_ids(spark, folder))
+    docs = _table(spark, folder, "documents")
+    judged = judge_quality(docs, trusted_ids(spark, folder), columns=["doc_id", "lang"])
     return judged.select("row.doc_id", "row.lang", "perplexity", "surprise", "threshold", "accepted")
 
 

@@ -84,7 +84,9 @@ def fit_chain(
     of the text, are fitted on the driver as hashed features, so neither memory nor time there
     grows with the table.
     """
-    usable = labelled.select("text", *[F.col(c).cast("int").alias(f"y{i}") for i, c in enumerate(categories)]).dropna()
+    usable = labelled.select("text", *[F.col(c).cast("int").alias(f"y{i}") for i, c in enumerate(categories)])
+    for column in usable.columns:
+        usable = usable.where(F.col(column).isNotNull())
     share = min(1.0, most_rows / max(usable.count(), 1))
     sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
 

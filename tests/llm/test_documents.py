@@ -262,7 +262,8 @@ def test_later_categories_use_earlier_ones(spark):
 def test_perplexity_equals_the_formula(spark):
     rng = random.Random(7)
     texts = [" ".join(rng.choices("a b c d e f".split(), [9, 5, 3, 2, 1, 1], k=rng.randint(1, 40))) for _ in range(80)]
-    model = quality.fit_kneser_ney(spark.createDataFrame([(t,) for t in texts], "text string"))
+    docs = table(spark, [(i, t) for i, t in enumerate(texts)])
+    model = quality.fit_kneser_ney(docs, docs)
     numbers = quality._Numbers(model.words)
     seen = {r.pair: r.p for r in model.seen.collect()}
     total = defaultdict(float)
