@@ -111,9 +111,9 @@ def fit_kneser_ney(docs: DataFrame, trusted: DataFrame, most_words: int = 20_000
             for text in batch["text"]:
                 found.update(text.lower().split())
                 if len(found) > _REMEMBERED:
-                    yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+                    yield pd.DataFrame({"word": pd.Series(list(found), dtype=object), "n": list(found.values())})
                     found.clear()
-        yield pd.DataFrame({"word": list(found), "n": list(found.values())}, columns=["word", "n"])
+        yield pd.DataFrame({"word": pd.Series(list(found), dtype=object), "n": list(found.values())})
 
     counts = texts.select("text").mapInPandas(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(min(most_words, MOST_WORDS)).collect()
