@@ -66,5 +66,10 @@ def ticker_equals(ticker: Column | str, wanted: Column | str) -> Column:
 
 
 def has_ticker_header(header: Column | str) -> Column:
-    """True when a header array holds a column that normalises exactly to a ticker alias."""
-    return F.exists(col_of(header), lambda h: normalize_header(h).isin(FIELD_ALIASES["ticker"]))
+    """True when a header array holds a column that normalises exactly to a ticker alias.
+
+    Empty header cells match nothing; they never make the answer unknown.
+    """
+    return F.exists(
+        col_of(header), lambda h: F.coalesce(normalize_header(h).isin(FIELD_ALIASES["ticker"]), F.lit(False))
+    )

@@ -126,7 +126,8 @@ def conform_rows(raw: DataFrame, sources: DataFrame, fund_from_account: bool = T
     )
     kept = ~F.col("junk") & F.col("shares").isNotNull() & F.col("market_value").isNotNull() & F.col("weight").isNotNull()
     rows = rows.withColumn("kept", kept & (F.size("missing") == 0))
-    last = Window.partitionBy("source_id", "fund", "ticker").orderBy(F.col("row_no").desc())
+    # Dropped rows are ranked apart: an incomplete row never replaces a complete one.
+    last = Window.partitionBy("source_id", "fund", "ticker", "kept").orderBy(F.col("row_no").desc())
     rank_in_key = F.when(F.col("kept"), F.row_number().over(last))
     empty_name = F.col("kept") & (utrim(F.col("name")) == "")
     return rows.select(

@@ -96,7 +96,7 @@ def feed_corrections(spark: SparkSession, root: str) -> DataFrame:
 def replace_snapshots(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Merge the feed's snapshots into a store seeded with the stored holdings."""
     store = SnapshotStore(spark, store_path or storage_dir(spark, "holdings"))
-    store.create(read_table(spark, root, "holdings"))
+    store.seed(read_table(spark, root, "holdings"))
     store.replace(feed_snapshots(spark, root))
     return store.read()
 

@@ -126,7 +126,7 @@ def _load(spark: SparkSession, root: str, override_date, store_path: str | None,
     # Every file's outcome (loaded, failed with its error, or superseded) is kept.
     report.write.mode("overwrite").parquet(report_path or storage_dir(spark, "ingest_report"))
     store = SnapshotStore(spark, store_path or storage_dir(spark, "holdings"))
-    store.create(read_table(spark, root, "holdings"))
+    store.seed(read_table(spark, root, "holdings"))
     store.replace(positions)
     return store.read()
 
@@ -140,10 +140,14 @@ def backfill(
 
 
 def backfill_date_override(
-    spark: SparkSession, root: str, store_path: str | None = None, report_path: str | None = None
+    spark: SparkSession,
+    root: str,
+    store_path: str | None = None,
+    report_path: str | None = None,
+    date: dt.date = OVERRIDE_DATE,
 ) -> DataFrame:
-    """Backfill with one date forced on every file (2024-12-31 here)."""
-    return _load(spark, root, OVERRIDE_DATE, store_path, report_path)
+    """Backfill with ``date`` forced on every file."""
+    return _load(spark, root, date, store_path, report_path)
 
 
 # --- the same results in DuckDB SQL ---------------------------------------------------

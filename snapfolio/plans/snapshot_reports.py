@@ -94,6 +94,14 @@ def history_diff(spark: SparkSession, root: str) -> DataFrame:
     return diffs.history_diff(_holdings(spark, root))
 
 
+def pair_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Diff of every scheduled pair of dates, under its pair's id."""
+    scheduled = read_table(spark, root, "scheduled_pairs")
+    # Pairs scheduled more than once are compared once.
+    diff = diffs.diff_pairs(_holdings(spark, root), scheduled.select(*diffs.PAIR_KEYS).distinct())
+    return scheduled.join(diff, diffs.PAIR_KEYS).select("pair_id", *diff.columns)
+
+
 def scan_snapshot(
     spark: SparkSession, root: str, fund: str = "ZWIDE", date: dt.date = dt.date(2024, 6, 28)
 ) -> DataFrame:
@@ -342,6 +350,19 @@ SELECT fund, date,
 FROM (SELECT DISTINCT fund, date FROM holdings)
 """
 
+PAIR_DIFF_SQL = """
+WITH s AS (SELECT p.pair_id, h.* FROM scheduled_pairs p JOIN holdings h ON h.fund = p.fund AND h.date = p.start_date),
+e AS (SELECT p.pair_id, h.* FROM scheduled_pairs p JOIN holdings h ON h.fund = p.fund AND h.date = p.end_date),
+j AS (SELECT COALESCE(s.pair_id, e.pair_id) AS pair_id, COALESCE(s.ticker, e.ticker) AS ticker, COALESCE(e.name, s.name) AS name,
+  s.shares AS start_shares, e.shares AS end_shares, s.market_value AS start_market_value, e.market_value AS end_market_value,
+  s.weight AS start_weight, e.weight AS end_weight,
+  CASE WHEN s.pair_id IS NULL THEN 'added' WHEN e.pair_id IS NULL THEN 'removed' ELSE 'changed' END AS status
+  FROM s FULL JOIN e ON s.pair_id = e.pair_id AND s.ticker = e.ticker)
+SELECT pair_id, p.fund, p.start_date, p.end_date, j.* EXCLUDE (pair_id),
+  COALESCE(end_shares, 0) - COALESCE(start_shares, 0) AS shares_delta,
+  COALESCE(end_market_value, 0) - COALESCE(start_market_value, 0) AS market_value_delta
+FROM j JOIN scheduled_pairs p USING (pair_id)"""
+
 SNAPSHOT_DIFF_SQL = LATEST_DIFF_CTE + " SELECT * FROM diff"
 CLASSIFY_STATUS_SQL = LATEST_DIFF_CTE + " SELECT fund, ticker, status FROM diff"
 POSITION_DELTAS_SQL = LATEST_DIFF_CTE + " SELECT fund, ticker, shares_delta, market_value_delta FROM diff"

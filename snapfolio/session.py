@@ -7,9 +7,11 @@ the session; :func:`build_session` sets one only when the caller passes it.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -79,15 +81,25 @@ def storage_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/snapfolio/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _delete(file_system, path) -> None:
+    """Delete a folder that :func:`materialize` wrote; without its JVM there is no way left."""
+    try:
+        file_system.delete(path, True)
+    except (Py4JError, OSError):
+        pass
+
+
 def materialize(df):
     """Write ``df`` once as a Parquet table in the shared folder and return it read back.
 
     Used where a job reads one expensive intermediate (decoded files, conformed rows)
     several times: it is computed once, its lineage is cut, and a lost executor re-reads
-    the table instead of recomputing. (A reliable ``checkpoint()`` of an unpersisted
+    the table instead of recomputing. The table is deleted when the process ends. (A reliable ``checkpoint()`` of an unpersisted
     frame would compute it twice: once to count, once to write.)
     """
     spark = df.sparkSession
     path = storage_dir(spark, "materialized")
     df.write.parquet(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    atexit.register(_delete, target.getFileSystem(spark._jsc.hadoopConfiguration()), target)
     return spark.read.schema(df.schema).parquet(path)

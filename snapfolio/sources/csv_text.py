@@ -6,7 +6,8 @@ layout share one plan because the header travels with the rows as data.
 
 Rules: bytes are decoded as UTF-8 (bad bytes become U+FFFD) and one leading BOM is
 removed; records end at LF or CRLF outside quotes; fields split at commas; a field in
-double quotes may hold commas and line breaks, with ``""`` standing for one quote;
+double quotes may hold commas and line breaks, with ``""`` standing for one quote; a quote
+inside a field, or one that is never closed, is an ordinary character;
 blank lines are skipped; cells keep their blanks.
 """
 
@@ -15,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One record: quoted chunks (which may span lines) or runs of other characters, up to
-# a line break outside quotes. Possessive quantifiers keep the scan linear.
-RECORD = r'(?:"[^"]*+"|[^"\n]++)++'
-# One field after a leading comma: a quoted field followed by a comma or the end, or
-# any run of characters up to the next comma.
-FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*+)'
+# A quote opens a field only where the field begins, and closes it only where it ends.
+# Possessive quantifiers keep the scans linear.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_QUOTED_OR_PLAIN = rf'(?:{_QUOTED}(?=,|\r?\n|\r?\z)|[^,\n]*+)'
+# One record: fields between commas, up to a line break outside quotes.
+RECORD = rf'{_QUOTED_OR_PLAIN}(?:,{_QUOTED_OR_PLAIN})*+'
+# One field of a record after a leading comma.
+FIELD = rf',({_QUOTED}(?=,|\z)|[^,]*+)'
 
 # Tokens that, lower-cased and without quotes, all appear on a header line.
 HEADER_TOKENS = ["ticker", "name", "market"]

@@ -74,7 +74,8 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     for i, xf in enumerate(xfs if xfs is not None else []):
         fid = int(xf.get("numFmtId", "0"))
         code = custom.get(fid, "").lower()
-        if fid in DATE_FORMAT_IDS or (code and re.search(r"[dy]", re.sub(r'"[^"]*"', "", code))):
+        # Quoted text, bracketed colours and conditions, and escaped characters say nothing.
+        if fid in DATE_FORMAT_IDS or re.search(r"[dy]", re.sub(r'"[^"]*"|\[[^\]]*\]|[\\_*].', "", code)):
             styles.add(i)
     return styles
 

@@ -83,11 +83,22 @@ class HistoryDiffStream:
             .distinct()
         )
         rows = self.accumulated().join(needed, "date", "left_semi")
-        changed = materialize(diff_pairs(rows, pairs).select(*RESULT_COLUMNS))
+        # Adds nothing, but makes the folder that the first batch reads.
+        self.spark.createDataFrame([], RESULT).write.mode("append").partitionBy("end_date").parquet(self.result_path)
+        changed = diff_pairs(rows, pairs).select(*RESULT_COLUMNS)
+        # One folder for each end date: those of the changed pairs are written again, with the
+        # other funds' pairs as they were.
+        kept = (
+            self.result()
+            .join(ends.select("end_date").distinct(), "end_date", "left_semi")
+            .join(ends, ["fund", "end_date"], "left_anti")
+        )
+        content = materialize(kept.select(*RESULT_COLUMNS).unionByName(changed))
         (
-            changed.write.mode("overwrite")
+            content.hint("rebalance", "end_date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("fund", "end_date")
+            .partitionBy("end_date")
             .parquet(self.result_path)
         )
 

@@ -89,6 +89,6 @@ def incremental_ingest(spark: SparkSession, root: str, state_dir: str | None = N
     """Stream the landing table of ``root`` into a store seeded with its holdings."""
     base = state_dir or storage_dir(spark, "incremental_ingest")
     store = SnapshotStore(spark, f"{base}/holdings")
-    store.create(read_table(spark, root, "holdings"))
+    store.seed(read_table(spark, root, "holdings"))
     LandingStream(spark, store, base).run(landed_stream(spark, root))
     return store.read()

@@ -15,6 +15,7 @@ TABLE_NAMES = [
     "landed_files",
     "fund_pages",
     "compare_requests",
+    "scheduled_pairs",
 ]
 
 

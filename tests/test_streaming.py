@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zlib
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def split_table(source: str, key: str, parts: int, prefix: str) -> str:
     table = pq.read_table(source)
     folder = tempfile.mkdtemp(prefix="snapfolio-stream-")
     keys = table.column(key).to_pylist()
-    buckets = [hash(str(k)) % parts for k in keys]
+    buckets = [zlib.crc32(str(k).encode()) % parts for k in keys]
     for i in reversed(range(parts)):
         mask = [b == i for b in buckets]
         pq.write_table(table.filter(mask), os.path.join(folder, f"{prefix}-{i:03d}.parquet"))

@@ -18,7 +18,7 @@ ROWS = [
     ("F", D1, "BBB", "Beta Fund", 200.0, 2000.0, 40.0),
     ("F", D1, "CCC", "Gamma Fund", 50.0, 500.0, 10.0),
     ("F", D1, "USD", "Cash & Other", 500.0, 500.0, 10.0),
-    ("F", D1, "AGPXX", "Money Market", 1000.0, 1000.0, 20.0),
+    ("F", D1, "QZSWP", "Money Market", 1000.0, 1000.0, 20.0),
     ("F", D2, "AAA", "Alpha Income Fund", 150.0, 1650.0, 27.5),
     ("F", D2, "BBB", "Beta Fund", 200.0, 2100.0, 35.0),
     ("F", D2, "DDD", "Delta Fund", 30.0, 900.0, 15.0),
@@ -34,7 +34,7 @@ def holdings(spark):
 
 @pytest.fixture(scope="module")
 def registry(spark):
-    row = (1, "F", "Fund", "Issuer", "https://x.example/f/", "F", "AGPXX", D1, None)
+    row = (1, "F", "Fund", "Issuer", "https://x.example/f/", "F", "QZSWP", D1, None)
     return spark.createDataFrame([row], FUND_REGISTRY)
 
 
@@ -42,7 +42,7 @@ def test_statuses_and_deltas(holdings):
     d = {r.ticker: r for r in diff.snapshot_diff(holdings).collect()}
     expected = {
         "AAA": ("changed", 50, 650, "Alpha Income Fund"),
-        "AGPXX": ("removed", -1000, -1000, "Money Market"),
+        "QZSWP": ("removed", -1000, -1000, "Money Market"),
         "BBB": ("changed", 0, 100, "Beta Fund"),
         "CCC": ("removed", -50, -500, "Gamma Fund"),
         "DDD": ("added", 30, 900, "Delta Fund"),
@@ -60,7 +60,7 @@ def test_lists(holdings):
     removed = [r.ticker for r in positions.removed_positions(d).orderBy("position_rank").collect()]
     changed = [r.ticker for r in positions.changed_positions(d).orderBy("position_rank").collect()]
     assert added == ["EEE", "DDD"]
-    assert removed == ["AGPXX", "CCC"]
+    assert removed == ["QZSWP", "CCC"]
     assert changed == ["AAA", "USD"]
 
 
@@ -68,8 +68,8 @@ def test_top_five_movers_in_display_order(holdings):
     m = movers.top_movers(diff.snapshot_diff(holdings), top_n=5)
     by_shares = [r.ticker for r in m.where("metric = 'Shares'").orderBy("display_order").collect()]
     by_value = [r.ticker for r in m.where("metric = 'Market Value'").orderBy("display_order").collect()]
-    assert by_shares == ["AGPXX", "USD", "CCC", "DDD", "AAA"]
-    assert by_value == ["AGPXX", "CCC", "AAA", "DDD", "EEE"]
+    assert by_shares == ["QZSWP", "USD", "CCC", "DDD", "AAA"]
+    assert by_value == ["QZSWP", "CCC", "AAA", "DDD", "EEE"]
 
 
 def test_exclusions_hide_cash_by_ticker_or_merged_name(holdings, registry):
