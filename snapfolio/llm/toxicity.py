@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfolio.session import materialize
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MARKS = ".,;:!?\"'()[]"
@@ -49,14 +51,19 @@ class Link:
     bias: float
 
 
-def _telling(rows: np.ndarray, features: np.ndarray, y: np.ndarray, most: int) -> np.ndarray:
-    """The features whose presence goes most with the label, by the deviation of their counts."""
-    if not len(features):
-        return features
-    n, share = np.bincount(features, minlength=1), y.mean()
-    hits = np.bincount(features, weights=y[rows], minlength=len(n))
-    z = np.abs(hits - n * share) / np.sqrt(n * share * (1 - share) + 1)
-    return np.sort(np.argsort(-z, kind="stable")[:most])
+def _telling(texts: DataFrame, categories: int, most: int) -> list[list[int]]:
+    """For each category, the features whose presence goes most with it, by how far the number
+    of its texts that hold them deviates from its share."""
+    labels = [f"y{i}" for i in range(categories)]
+    total = texts.agg(F.count("*").alias("n"), *[F.avg(y).alias(y) for y in labels]).first()
+    found = texts.select(*labels, F.explode("features").alias("feature")).groupBy("feature")
+    counts = materialize(found.agg(F.count("*").alias("n"), *[F.sum(y).alias(y) for y in labels]))
+    chosen = []
+    for y in labels:
+        share = total[y] or 0.0
+        deviation = F.abs(F.col(y) - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
+        chosen.append(sorted(r["feature"] for r in counts.orderBy(deviation.desc(), "feature").limit(most).collect()))
+    return chosen
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 12) -> np.ndarray:
@@ -92,28 +99,30 @@ def fit_chain(
 
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.drop(columns="text").assign(features=[text_features(t).tobytes() for t in batch["text"]])
+            yield batch.drop(columns="text").assign(features=[text_features(t).astype(np.int64) for t in batch["text"]])
 
     ys = ", ".join(f"y{i} int" for i in range(len(categories)))
-    data = sample.mapInPandas(featured, f"{ys}, features binary").toPandas()
-    each = [np.frombuffer(b, np.uint32) for b in data["features"]]
-    rows = np.repeat(np.arange(len(each), dtype=np.int32), [len(e) for e in each])
-    names, codes = np.unique(np.concatenate([*each, np.empty(0, np.uint32)]), return_inverse=True)
-    fold = np.arange(len(each)) % folds
-    earlier = np.zeros((len(each), 0))
+    texts = materialize(sample.mapInPandas(featured, f"{ys}, features array<long>"))
+    telling = _telling(texts, len(categories), most_features)
+    every = sorted(set().union(*telling))
+
+    def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(features=[np.isin(every, f).tobytes() for f in batch["features"]])
+
+    # The driver gets one byte for each row and telling feature, whatever the texts hold.
+    data = texts.mapInPandas(present, f"{ys}, features binary").toPandas()
+    held = np.frombuffer(b"".join(data["features"]), bool).reshape(len(data), len(every))
+    fold = np.arange(len(data)) % folds
+    earlier = np.zeros((len(data), 0))
     chain = []
     for i in range(len(categories)):
         y = data[f"y{i}"].to_numpy(float)
-        chosen = _telling(rows, codes, y, most_features)
-        column = np.full(len(names) + 1, -1)
-        column[chosen] = np.arange(len(chosen))
-        x = np.zeros((len(each), len(chosen)))
-        kept = column[codes] >= 0
-        x[rows[kept], column[codes[kept]]] = 1
-        x = np.hstack([x, earlier, np.ones((len(each), 1))])
-        w = _logistic(x, y) if len(each) else np.zeros(x.shape[1])
-        chain.append(Link(names[chosen], w[: len(chosen)], w[len(chosen) : -1], float(w[-1])))
-        unseen = np.zeros(len(each))
+        chosen = telling[i]
+        x = np.hstack([held[:, np.searchsorted(every, chosen)].astype(float), earlier, np.ones((len(data), 1))])
+        w = _logistic(x, y) if len(data) else np.zeros(x.shape[1])
+        chain.append(Link(np.array(chosen, np.int64), w[: len(chosen)], w[len(chosen) : -1], float(w[-1])))
+        unseen = np.zeros(len(data))
         for f in range(folds):
             if (fold == f).any() and (fold != f).any():
                 unseen[fold == f] = _probability(x[fold == f], _logistic(x[fold != f], y[fold != f]))
