@@ -350,7 +350,7 @@ SELECT fund, date,
 FROM (SELECT DISTINCT fund, date FROM holdings)
 """
 
-PAIR_DIFF_SQL = """
+SCHEDULED_PAIR_DIFF_SQL = """
 WITH s AS (SELECT p.pair_id, h.* FROM scheduled_pairs p JOIN holdings h ON h.fund = p.fund AND h.date = p.start_date),
 e AS (SELECT p.pair_id, h.* FROM scheduled_pairs p JOIN holdings h ON h.fund = p.fund AND h.date = p.end_date),
 j AS (SELECT COALESCE(s.pair_id, e.pair_id) AS pair_id, COALESCE(s.ticker, e.ticker) AS ticker, COALESCE(e.name, s.name) AS name,

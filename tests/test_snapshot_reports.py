@@ -11,7 +11,7 @@ CASES = [
     ("latest_date_pair", q.LATEST_DATE_PAIR_SQL),
     ("available_dates", q.AVAILABLE_DATES_SQL),
     ("snapshot_diff", q.SNAPSHOT_DIFF_SQL),
-    ("pair_diff", q.PAIR_DIFF_SQL),
+    ("pair_diff", q.SCHEDULED_PAIR_DIFF_SQL),
     ("classify_status", q.CLASSIFY_STATUS_SQL),
     ("position_deltas", q.POSITION_DELTAS_SQL),
     ("added_positions", q.ADDED_POSITIONS_SQL),
