@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapfolio.llm.decontamination import without_leaks
 from snapfolio.llm.line_dedup import dedup_lines
 from snapfolio.llm.mixing import mix_sources
-from snapfolio.llm.quality import judge_quality
+from snapfolio.llm.quality import accepted_documents
 from snapfolio.llm.queries import NEAR_BITS, NEAR_SHINGLE, SOURCE_WEIGHTS, trusted_ids
 from snapfolio.llm.simhash import near_groups
 from snapfolio.llm.text import present, word_count
@@ -21,7 +21,7 @@ from snapfolio.session import materialize
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model, trained on those labelled as good, accepts."""
-    return judge_quality(docs, trusted_ids(spark, folder)).where("accepted").select("row.*")
+    return accepted_documents(docs, trusted_ids(spark, folder))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Text quality as perplexity under an interpolated modified Kneser-Ney bigram model.
 
 The model is trained on trusted texts. Its table of seen bigrams grows with them, so it is
-never sent whole to anyone: bigrams are dealt to shards by hash, and each document sends every
-shard the packed bigrams that it holds of it. A shard answers with a part of the document's
+never sent whole to anyone: bigrams are dealt to shards by hash, and documents send every shard
+the packed bigrams that they hold of it, many documents in a block. A shard reads its part of
+the table first, then block after block, and answers with a part of each document's
 log-probability. Only tables with a row for each word of the closed vocabulary are broadcast.
 """
 
 from __future__ import annotations
 
 import sys
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -17,7 +19,7 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfolio.session import materialize
@@ -37,8 +39,12 @@ _START, _AGAIN, _MIXED = 0, 1, 7
 #: Word numbers fit 16 bits, so a bigram fits 32.
 MOST_WORDS = 65_000
 _REMEMBERED = 400_000
-_BIGRAMS_A_SHARD = 1_000_000
-_DOCS_A_GROUP = 50_000
+_BIGRAMS_A_SHARD = 2_000_000
+#: Bigrams of documents that are packed into one set of blocks.
+_BIGRAMS_A_BLOCK = 1_000_000
+#: A copy of the table is made for every so many bytes of text for each of its bigrams, so the
+#: copies stay a small part of what is shuffled at any size.
+_BYTES_A_BIGRAM = 150
 #: A text is judged as if so many words of usual perplexity came with it: a few rare words
 #: alone don't condemn a short one.
 USUAL_WORDS = 30
@@ -74,8 +80,18 @@ def bigrams(text: str | None, numbers: dict[str, int]) -> tuple[np.ndarray, np.n
 
 
 def _packed(pairs: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
-    """Bigrams and their counts as bytes; a count stops at the most that 16 bits hold."""
-    return pairs.astype(np.uint32).tobytes(), np.minimum(counts, 65535).astype(np.uint16).tobytes()
+    """Sorted bigrams and their counts, compressed: each byte of the numbers stands with its like,
+    and first words as the difference to the one before."""
+    first, second = np.diff(pairs >> 16, prepend=np.uint32(0)).astype("<u2"), pairs.astype("<u2")
+    columns = [x.view(np.uint8)[i::2] for x in (first, second) for i in (0, 1)]
+    return zlib.compress(np.concatenate(columns).tobytes(), 1), zlib.compress(counts.astype("<u4").tobytes(), 1)
+
+
+def _unpacked(pairs: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`_packed` was given."""
+    low, high, second_low, second_high = np.frombuffer(zlib.decompress(pairs), np.uint8).reshape(4, -1).astype(np.uint32)
+    first = np.cumsum(low | high << 8, dtype=np.uint32) << 16
+    return first | second_high << 8 | second_low, np.frombuffer(zlib.decompress(counts), "<u4")
 
 
 @dataclass
@@ -127,10 +143,11 @@ def fit_kneser_ney(docs: DataFrame, trusted: DataFrame, most_words: int = 20_000
 
     def count_bigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not any(batch["pairs"]):
+            if batch.empty:
                 continue
-            pairs, at = np.unique(np.frombuffer(b"".join(batch["pairs"]), np.uint32), return_inverse=True)
-            n = np.bincount(at, weights=np.frombuffer(b"".join(batch["counts"]), np.uint16), minlength=len(pairs))
+            parts = [_unpacked(p, n) for p, n in zip(batch["pairs"], batch["counts"])]
+            pairs, at = np.unique(np.concatenate([p for p, _ in parts]), return_inverse=True)
+            n = np.bincount(at, weights=np.concatenate([n for _, n in parts]), minlength=len(pairs))
             yield pd.DataFrame({"pair": pairs.astype(np.int64), "n": n.astype(np.int64)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -159,63 +176,111 @@ def fit_kneser_ney(docs: DataFrame, trusted: DataFrame, most_words: int = 20_000
     return KneserNey(words, seen, sum(of_count.values()), left_over, follows / follows.sum())
 
 
+def _dealt(part: list[tuple[int, np.ndarray, np.ndarray]], shards: int, teams: int) -> pd.DataFrame:
+    """A block for each shard with the bigrams that some documents hold of it. All blocks of a
+    part go to one team, that is, to one copy of the table."""
+    keys = np.array([k for k, _, _ in part], np.int64)
+    pairs, n = np.concatenate([p for _, p, _ in part]), np.concatenate([n for _, _, n in part])
+    of = np.repeat(np.arange(len(part)), [len(p) for _, p, _ in part])
+    shard = _shard(pairs, shards)
+    order = np.argsort(shard, kind="stable")
+    ends = np.searchsorted(shard[order], np.arange(shards + 1))
+    rows = []
+    for s, (a, b) in enumerate(zip(ends, ends[1:])):
+        if b > a:
+            held, sizes = np.unique(of[order[a:b]], return_counts=True)
+            packed = _packed(pairs[order[a:b]], n[order[a:b]])
+            rows.append((s, int(keys[0] % teams), 1, keys[held].tobytes(), sizes.astype(np.int64).tobytes(), *packed))
+    return pd.DataFrame(rows, columns=_BLOCK)
+
+
+_BLOCK = ["shard", "team", "asks", "keys", "sizes", "pairs", "counts"]
+_BLOCK_TYPES = "shard int, team int, asks int, keys binary, sizes binary, pairs binary, counts binary"
+
+
+def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
+    return pairs.astype(np.uint32) * np.uint32(2654435761) % np.uint32(shards)
+
+
 def perplexities(docs: DataFrame, model: KneserNey, columns: Sequence[str] | None = None) -> DataFrame:
-    """Every row of ``docs``, or the named columns of it, in ``row`` with its ``perplexity`` and
-    number of ``words``, both null for texts without words."""
-    shards = model.n_seen // _BIGRAMS_A_SHARD + 8
-    teams = docs.count() // _DOCS_A_GROUP + 1
+    """Every row of ``docs``, or the named columns of it, in ``row`` with its ``key``, its
+    ``perplexity`` and number of ``words``, both null for texts without words.
+
+    ``docs`` should come from a stored table: a task that is lost is run again on the same rows.
+    """
+    shards = model.n_seen // _BIGRAMS_A_SHARD + 6
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    teams = size // (_BYTES_A_BIGRAM * max(model.n_seen, 100_000)) + 1
     words, left_over, follows = model.words, model.left_over, model.follows
-    # Rows that repeat both id and text share a key; their sums double alike.
-    keyed = docs.select(F.struct(*(columns or ["*"])).alias("row"), "text", F.xxhash64("doc_id", "text").alias("key"))
+    keyed = docs.select(F.struct(*(columns or ["*"])).alias("row"), "text", document_key(docs).alias("key"))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = _Numbers(words)
+        part, held = [], 0
         for batch in batches:
-            out = []
             for key, text in zip(batch["key"], batch["text"]):
                 pairs, n = bigrams(text, numbers)
-                shard = pairs * np.uint32(2654435761) % np.uint32(shards)
-                order = np.argsort(shard, kind="stable")
-                ends = np.searchsorted(shard[order], np.arange(shards + 1))
-                pairs, n = pairs[order], n[order]
-                out += [(key, s, *_packed(pairs[a:b], n[a:b])) for s, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
-            yield pd.DataFrame(out, columns=["key", "shard", "pairs", "counts"])
-
-    packed = (
-        keyed.select("key", "text")
-        .mapInPandas(deal, "key long, shard int, pairs binary, counts binary")
-        .withColumn("team", F.pmod("key", F.lit(teams)).cast("int"))
-    )
-    shard = (F.col("pair") * F.lit(2654435761)).bitwiseAND(0xFFFFFFFF) % shards
-    table = model.seen.select("pair", "p", shard.cast("int").alias("shard")).withColumn(
-        "team", F.explode(F.sequence(F.lit(0), F.lit(teams - 1)))
-    )
-
-    def answer(part: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if asked.empty:
-            return pd.DataFrame({"key": [], "log_p": [], "n": []})
-        part = part.sort_values("pair")
-        known, p_known = np.r_[part["pair"].to_numpy(np.int64), np.int64(1) << 40], np.r_[part["p"].to_numpy(float), 0.0]
-        pairs = np.frombuffer(b"".join(asked["pairs"]), np.uint32).astype(np.int64)
-        n = np.frombuffer(b"".join(asked["counts"]), np.uint16).astype(float)
-        at = np.searchsorted(known, pairs)
-        p = np.where(known[at] == pairs, p_known[at], 0.0) + left_over[pairs >> 16] * follows[pairs & 0xFFFF]
-        starts = np.r_[0, np.cumsum([len(b) // 4 for b in asked["pairs"]])[:-1]]
-        return pd.DataFrame({"key": asked["key"], "log_p": np.add.reduceat(n * np.log(p), starts), "n": np.add.reduceat(n, starts)})
-
+                if len(pairs):
+                    part.append((key, pairs, n))
+                    held += len(pairs)
+                if held >= _BIGRAMS_A_BLOCK:
+                    yield _dealt(part, shards, teams)
+                    part, held = [], 0
+        if part:
+            yield _dealt(part, shards, teams)
+
+    def share_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs, p = batch["pair"].to_numpy(np.uint32), batch["p"].to_numpy(np.float32)
+            shard = _shard(pairs, shards)
+            for s in np.unique(shard):
+                part = pairs[shard == s].tobytes(), p[shard == s].tobytes()
+                yield pd.DataFrame([(s, t, 0, b"", b"", *part) for t in range(teams)], columns=_BLOCK)
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, table, known, p_known = None, [], None, None
+        for batch in batches:
+            for shard, team, asks, keys, sizes, pairs, counts in batch[_BLOCK].itertuples(index=False):
+                if place != (shard, team):
+                    place, table, known = (shard, team), [], None
+                if not asks:
+                    table.append((pairs, counts))
+                    continue
+                if known is None:  # the whole part of the table came before the first block
+                    known = np.frombuffer(b"".join(p for p, _ in table), np.uint32)
+                    order = np.argsort(known)
+                    known = np.r_[known[order], np.uint32(0xFFFFFFFF)]  # no word has this number
+                    p_known = np.r_[np.frombuffer(b"".join(p for _, p in table), np.float32)[order], np.float32(0)]
+                    table = []
+                held, n = _unpacked(pairs, counts)
+                at = np.searchsorted(known, held)
+                p = np.where(known[at] == held, p_known[at], 0.0) + left_over[held >> 16] * follows[held & 0xFFFF]
+                starts = np.r_[0, np.cumsum(np.frombuffer(sizes, np.int64))[:-1]]
+                log_p, n = np.add.reduceat(n * np.log(p), starts), np.add.reduceat(n.astype(np.int64), starts)
+                yield pd.DataFrame({"key": np.frombuffer(keys, np.int64), "log_p": log_p, "n": n})
+
+    blocks = keyed.select("key", "text").mapInPandas(deal, _BLOCK_TYPES)
     answers = (
-        table.groupBy("shard", "team")
-        .cogroup(packed.groupBy("shard", "team"))
-        .applyInPandas(answer, "key long, log_p double, n double")
+        model.seen.mapInPandas(share_out, _BLOCK_TYPES)
+        .union(blocks)
+        .repartition(shards * teams, "shard", "team")
+        .sortWithinPartitions("shard", "team", "asks")
+        .mapInPandas(answer, "key long, log_p double, n long")
     )
     scores = answers.groupBy("key").agg(F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity"), F.sum("n").alias("words"))
-    return keyed.drop("text").join(scores, "key", "left").select("row", "perplexity", "words")
+    return keyed.drop("text").join(scores, "key", "left").select("row", "key", "perplexity", "words")
+
+
+def document_key(docs: DataFrame) -> Column:
+    """Tells documents apart by id, text and, if there is one, language. Rows that repeat them
+    all share a key; their sums double alike."""
+    return F.xxhash64(*[c for c in ("lang", "doc_id", "text") if c in docs.columns])
 
 
 def judge_quality(
     docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Every row of ``docs`` in ``row``, with ``perplexity``, ``surprise``, ``threshold`` and ``accepted``.
+    """Every row of ``docs`` in ``row``, with its ``key``, ``perplexity``, ``surprise``, ``threshold`` and ``accepted``.
 
     ``columns`` are those wanted in ``row``, ``doc_id`` and ``lang`` among them; all by default.
     ``trusted`` lists the ``doc_id`` of trusted documents. Four fifths of them train the model;
@@ -237,6 +302,15 @@ def judge_quality(
     threshold = F.coalesce("own", F.lit(float("inf") if overall is None else overall))
     return (
         scored.join(limits, F.col("row.lang").eqNullSafe(F.col("of")), "left")
-        .select("row", "perplexity", surprise.alias("surprise"), threshold.alias("threshold"))
+        .select("row", "key", "perplexity", surprise.alias("surprise"), threshold.alias("threshold"))
         .withColumn("accepted", F.coalesce(F.col("surprise") <= F.col("threshold"), F.lit(False)))
     )
+
+
+def accepted_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` accepts. Only their keys are joined back,
+    so texts are shuffled once."""
+    judged = judge_quality(docs, trusted, quantile, ["doc_id", "lang"])
+    good = judged.where("accepted").select(F.col("key").alias("good")).distinct().hint("merge")
+    rows = docs.select(F.struct("*").alias("row"), document_key(docs).alias("key"))
+    return rows.join(good, F.col("key") == F.col("good"), "left_semi").select("row.*")

@@ -280,7 +280,7 @@ def test_perplexity_equals_the_formula(spark):
         logs = [c * math.log(seen.get(int(p), 0) + model.left_over[p >> 16] * model.follows[p & 0xFFFF]) for p, c in zip(pairs, n)]
         assert (r.perplexity is None) == (not logs)
         if logs:
-            assert r.perplexity == pytest.approx(math.exp(-sum(logs) / n.clip(max=65535).sum()), rel=1e-3)
+            assert r.perplexity == pytest.approx(math.exp(-sum(logs) / n.sum()), rel=1e-3)
 
 
 def test_quality_rejects_what_trusted_texts_never_look_like(spark):
