@@ -9,9 +9,10 @@ log-probability. Only tables with a row for each word of the closed vocabulary a
 
 from __future__ import annotations
 
+import heapq
 import sys
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -36,9 +37,14 @@ _LOOKS = [
     (regex.compile(r"[^\p{L}\p{N}]+"), 6),
 ]
 _START, _AGAIN, _MIXED = 0, 1, 7
+_MARKS = dict.fromkeys(',;:)"', 3) | dict.fromkeys(".?!", 4)
 #: Word numbers fit 16 bits, so a bigram fits 32.
 MOST_WORDS = 65_000
 _REMEMBERED = 400_000
+#: Different words that a task counts before it passes the counts on, and bytes of text for
+#: each bucket of words.
+_COUNTED_AT_ONCE = 1_000_000
+_BYTES_A_BUCKET = 25_000_000
 _BIGRAMS_A_SHARD = 2_000_000
 #: Bigrams of documents that are packed into one set of blocks.
 _BIGRAMS_A_BLOCK = 1_000_000
@@ -50,6 +56,15 @@ _BYTES_A_BIGRAM = 150
 USUAL_WORDS = 30
 
 
+def _looks(word: str) -> int:
+    """The number of a word's looks; the commonest are told without a pattern."""
+    if word.isalpha():
+        return 2
+    if word[:-1].isalpha() and word[-1] in _MARKS:
+        return _MARKS[word[-1]]
+    return next((i for looks, i in _LOOKS if looks.fullmatch(word)), _MIXED)
+
+
 class _Numbers(dict):
     """Word numbers by word, as written; words met for the first time are looked up."""
 
@@ -63,7 +78,7 @@ class _Numbers(dict):
         lowered = word.lower()
         n = self.known.get(lowered)
         if n is None:
-            n = next((i for looks, i in _LOOKS if looks.fullmatch(lowered)), _MIXED)
+            n = _looks(lowered)
         self[word] = n
         return n
 
@@ -113,27 +128,72 @@ def _discounts(of_count: dict[int, int]) -> list[float]:
     return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3)]
 
 
-def fit_kneser_ney(docs: DataFrame, trusted: DataFrame, most_words: int = 20_000) -> KneserNey:
-    """Train on the documents whose ``doc_id`` is in ``trusted``.
+def frequent_words(texts: DataFrame, most: int) -> list[str]:
+    """The ``most`` words that occur most often in ``text``, lower-cased, at least twice each.
 
-    The vocabulary is the ``most_words`` most frequent words of all documents. Texts are never
-    shuffled to find the trusted ones, only their packed bigrams are.
+    Nearly all different words are rare, so tasks send their counts as compressed lists, one
+    for each bucket of words; a bucket adds them up and passes on its most frequent words only.
     """
-    texts = docs.select("doc_id", "text").where("text is not null and doc_id is not null")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // _BYTES_A_BUCKET + 8
+
+    def lists(found: Counter[str]) -> pd.DataFrame:
+        dealt = [[] for _ in range(buckets)]
+        for word in sorted(found):
+            dealt[zlib.crc32(word.encode("utf-8", "replace")) % buckets].append(word)
+        rows = [
+            (i, zlib.compress(" ".join(words).encode("utf-8", "replace"), 1), zlib.compress(np.array([found[w] for w in words], "<i8").tobytes(), 1))
+            for i, words in enumerate(dealt)
+            if words
+        ]
+        return pd.DataFrame(rows, columns=["bucket", "words", "counts"])
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
                 found.update(text.lower().split())
-                if len(found) > _REMEMBERED:
-                    yield pd.DataFrame({"word": pd.Series(list(found), dtype=object), "n": list(found.values())})
+                if len(found) > _COUNTED_AT_ONCE:
+                    yield lists(found)
                     found.clear()
-        yield pd.DataFrame({"word": pd.Series(list(found), dtype=object), "n": list(found.values())})
+        yield lists(found)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def best() -> pd.DataFrame:
+            top = heapq.nsmallest(most, ((-n, word) for word, n in total.items() if n > 1))
+            return pd.DataFrame({"word": pd.Series([w for _, w in top], dtype=object), "n": [-n for n, _ in top]})
+
+        total: dict[str, int] = defaultdict(int)
+        at = None
+        for batch in batches:
+            for bucket, words, counts in zip(batch["bucket"], batch["words"], batch["counts"]):
+                if bucket != at:
+                    yield best()
+                    total.clear()
+                    at = bucket
+                for word, n in zip(zlib.decompress(words).decode().split(" "), np.frombuffer(zlib.decompress(counts), "<i8").tolist()):
+                    total[word] += n
+        yield best()
+
+    counts = (
+        texts.select("text")
+        .mapInPandas(count_words, "bucket int, words binary, counts binary")
+        .repartition(buckets, "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInPandas(add_up, "word string, n long")
+    )
+    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+
+
+def fit_kneser_ney(docs: DataFrame, trusted: DataFrame, most_words: int = 20_000) -> KneserNey:
+    """Train on the documents whose ``doc_id`` is in ``trusted``.
+
+    The vocabulary is the ``most_words`` most frequent words of all documents. Texts are never
+    shuffled to find the trusted ones, only their packed bigrams are.
+    """
+    texts = docs.select("doc_id", "text").where("text is not null and doc_id is not null")
 
-    counts = texts.select("text").mapInPandas(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(min(most_words, MOST_WORDS)).collect()
-    words = [r["word"] for r in top]
+    words = frequent_words(texts, min(most_words, MOST_WORDS))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = _Numbers(words)

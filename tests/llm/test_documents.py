@@ -6,7 +6,7 @@ import hashlib
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 import xxhash
@@ -283,6 +283,21 @@ def test_perplexity_equals_the_formula(spark):
             assert r.perplexity == pytest.approx(math.exp(-sum(logs) / n.sum()), rel=1e-3)
 
 
+def test_words_count_by_their_looks_with_or_without_the_short_way():
+    for word in ["word", "word's", "word'", "word,", "word.", "(word)", "wörd!!", "it’s", "12.5%", "***", "a1", "'", "é", "x-", "ǅ."]:
+        by_pattern = next((i for looks, i in quality._LOOKS if looks.fullmatch(word)), quality._MIXED)
+        assert quality._looks(word) == by_pattern
+
+
+def test_frequent_words_equal_a_plain_count(spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"W{int(rng.paretovariate(0.6)) % 900}" for _ in range(50)) for _ in range(60)] + ["", None, "\ud83d\ude00".encode("utf-16", "surrogatepass").decode("utf-16")]
+    counts = Counter(w for t in texts for w in (t or "").lower().split())
+    expected = [w for w, n in sorted(counts.items(), key=lambda x: (-x[1], x[0])) if n > 1][:70]
+    docs = table(spark, list(enumerate(texts))).where("text is not null").repartition(5)
+    assert quality.frequent_words(docs, 70) == expected
+
+
 def test_quality_rejects_what_trusted_texts_never_look_like(spark):
     rng = random.Random(8)
     words = prose(3, 300).split()
