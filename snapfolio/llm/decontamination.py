@@ -7,6 +7,8 @@ each hit the two are laid side by side and compared word by word.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,71 +19,76 @@ from snapfolio.session import materialize
 #: wherever they are, and one of the masks still fits between them somewhere.
 MASKS = ("1100111", "111101")
 WINDOW = 15
-#: Benchmarks of up to so many masked hashes are broadcast, larger ones are joined by shuffling.
-MOST_BROADCAST = 2_000_000
+#: Masked hashes of the benchmark that are broadcast at a time; a larger benchmark takes more
+#: passes over the documents.
+SEEDS_A_PASS = 2_000_000
 
 
 def _word_hashes(text: Column) -> Column:
     """Hashes of the lower-cased words, without punctuation."""
-    plain = F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    plain = F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", " "))
     return F.transform(F.split(plain, " "), lambda w: F.xxhash64(w))
 
 
-def _seeds(words: Column) -> Column:
-    """Position and hash of every placing of every mask."""
+def _seeds(texts: DataFrame) -> DataFrame:
+    """Each row of ``texts`` once for every placing of every mask on its ``words``, with the
+    position ``at`` and the hash ``seed``.
+
+    One row for each position keeps the hashing in generated code. The outer form of the explode
+    has no filter on ``words`` put before it, which would hash all words twice.
+    """
 
-    def placed(mask: str, number: int) -> Column:
-        used = [k for k, m in enumerate(mask) if m == "1"]
-        last = F.size(words) - len(mask)
-        at = lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(number), *[F.get(words, i + k) for k in used]).alias("seed"))
-        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), at)).otherwise(F.array().cast("array<struct<at:int,seed:bigint>>"))
+    def seed(number: int, mask: str) -> Column:
+        used = [F.get("words", F.col("at") + k) for k, m in enumerate(mask) if m == "1"]
+        return F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(number), *used))
 
-    return F.concat(*[placed(mask, n) for n, mask in enumerate(MASKS)])
+    places = texts.select("*", F.posexplode_outer("words").alias("at", "word")).drop("word")
+    return places.select("*", F.explode(F.array(*[seed(n, m) for n, m in enumerate(MASKS)])).alias("seed")).where("seed is not null")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, min_share: float) -> DataFrame:
     """The rows of :func:`find_leaks`, with the hash of the document's text in ``version``."""
-    passages = benchmark.select(F.col("item_id"), _word_hashes(present()).alias("passage")).distinct()
-    texts = passages.select("passage").distinct()  # a passage that many items repeat is sought once
-    sought = materialize(texts.select("passage", F.inline(_seeds(F.col("passage")))))
-    sought = sought.select("passage", F.col("at").alias("passage_at"), "seed")
-    if sought.count() <= MOST_BROADCAST:
-        sought = F.broadcast(sought)
-
-    keyed = docs.select("doc_id", present().alias("text")).withColumn("version", F.xxhash64("text"))
-    seeds = keyed.select("doc_id", "version", _word_hashes(F.col("text")).alias("words"))
-    hits = (
-        seeds.select("doc_id", "version", F.inline(_seeds(F.col("words"))))
-        .join(sought, "seed")
-        .select(F.col("doc_id").alias("of"), F.col("version").alias("of_version"), "passage", (F.col("at") - F.col("passage_at")).alias("start"))
-        .distinct()
-    )
-    same_row = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))
-    # Hits grow with the documents, so they are never broadcast, however few they look.
-    beside = keyed.join(materialize(hits).hint("merge"), same_row).select(
-        "doc_id", "version", "passage", "start", _word_hashes(F.col("text")).alias("words")
+    items = benchmark.select("item_id", _word_hashes(present()).alias("passage")).distinct()
+    items = materialize(items.withColumn("passage_id", F.xxhash64("passage")))
+    passages = items.select("passage_id", "passage").distinct()  # a passage that many items repeat is sought once
+    sought = materialize(
+        _seeds(passages.select("passage_id", F.col("passage").alias("words"))).select(
+            "passage_id", F.size("words").alias("length"), F.col("at").alias("passage_at"), "seed"
+        )
     )
+    passes = sought.count() // SEEDS_A_PASS + 1
 
-    # Only the part of the passage that lies within the document can agree.
-    begin, end = F.greatest(-F.col("start"), F.lit(0)), F.least(F.size("passage"), F.size("words") - F.col("start"))
-    agree = F.zip_with(
-        F.slice("words", F.col("start") + begin + 1, end - begin),
-        F.slice("passage", begin + 1, end - begin),
-        lambda a, b: (a == b).cast("int"),
+    seeds = _seeds(
+        docs.select("doc_id", present().alias("text")).select("doc_id", F.xxhash64("text").alias("version"), _word_hashes(F.col("text")).alias("words"))
     )
+    # Only the part of the passage that lies within the document can agree. A hit takes along
+    # the document's words there, so texts are neither shuffled nor read again.
+    begin, end = F.greatest(-F.col("start"), F.lit(0)), F.least(F.col("length"), F.size("words") - F.col("start"))
+    hits = reduce(
+        DataFrame.union,
+        [
+            seeds.join(F.broadcast(sought.where(F.pmod("seed", F.lit(passes)) == n)), "seed")
+            .withColumn("start", F.col("at") - F.col("passage_at"))
+            .where(end - begin >= F.least(F.lit(WINDOW), F.col("length")))
+            .select("doc_id", "version", "passage_id", "start", begin.alias("begin"), F.slice("words", F.col("start") + begin + 1, end - begin).alias("beside"))
+            for n in range(passes)
+        ],
+    ).distinct()
+
+    agree = F.zip_with("beside", F.slice("passage", F.col("begin") + 1, F.size("beside")), lambda a, b: (a == b).cast("int"))
     total = lambda xs: F.aggregate(xs, F.lit(0), lambda n, x: n + x)
     span = F.least(F.lit(WINDOW), F.size("passage"))
     best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("agree") - span + 1), lambda i: total(F.slice("agree", i, span))))
     found = (
-        beside.select("doc_id", "version", "passage", "start", agree.alias("agree"))
-        .where(F.size("agree") >= span)
+        hits.join(passages, "passage_id")
+        .select("doc_id", "version", "passage_id", "passage", "start", agree.alias("agree"))
         .select(
-            "doc_id", "version", "passage", "start", F.size("agree").alias("words"), total(F.col("agree")).alias("same"), (best / span).alias("share")
+            "doc_id", "version", "passage_id", "start", F.size("agree").alias("words"), total(F.col("agree")).alias("same"), (best / span).alias("share")
         )
         .where(F.col("share") >= min_share)
     )
     return (
-        found.join(passages, "passage")
+        found.join(items.select("passage_id", "item_id"), "passage_id")
         .groupBy("doc_id", "version", "item_id")
         .agg(F.max(F.struct("same", "share", "words", "start")).alias("best"))
         .select("doc_id", "version", "item_id", "best.start", "best.words", "best.same", "best.share")
