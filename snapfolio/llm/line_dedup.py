@@ -2,8 +2,8 @@
 
 A line ends at a line break or after a punctuation mark followed by a space, so a passage is
 found whether it stands alone or inside running text. Every three consecutive lines are
-hashed; a window met before, in any document, covers its lines for removal. Overlapping
-windows of a long passage cover one unbroken stretch.
+hashed; a window met before, in any document, covers its lines. Overlapping windows of a long
+passage cover one unbroken stretch, which is removed if it is long enough as a whole.
 """
 
 from __future__ import annotations
@@ -18,39 +18,43 @@ _LINE_END = r"(?<=\n|[.!?,;:] )"
 
 
 def _windows(lines: Column) -> Column:
-    """Position, hash, second hash and length of every window over hashed lines."""
+    """Position, hash and second hash of every window over hashed lines."""
 
     def window(i: Column) -> Column:
         a, b, c = (F.get(lines, i + k) for k in range(WINDOW))
-        return F.struct(
-            i.alias("pos"),
-            F.xxhash64(a["hash"], b["hash"], c["hash"]).alias("window"),
-            F.hash(c["hash"], a["hash"], b["hash"]).alias("witness"),
-            (a["size"] + b["size"] + c["size"]).alias("size"),
-        )
+        return F.struct(i.alias("pos"), F.xxhash64(a, b, c).alias("window"), F.hash(c, a, b).alias("witness"))
 
     last = F.size(lines) - WINDOW
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window))
 
 
-def _without(text: Column, starts: Column) -> Column:
-    """The text less the lines that the windows at the sorted positions ``starts`` cover."""
+def _runs(starts: Column) -> Column:
+    """First line and end of every unbroken stretch that windows at the sorted ``starts`` cover."""
+    before = F.concat(F.array(F.lit(None).cast("int")), F.slice(starts, 1, F.size(starts) - 1))
+    after = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.lit(None).cast("int")))
+    begins = F.zip_with(before, starts, lambda a, b: F.when(a.isNull() | (b - a > WINDOW), b))
+    ends = F.zip_with(starts, after, lambda a, b: F.when(b.isNull() | (b - a > WINDOW), a + WINDOW))
+    return F.zip_with(F.array_compact(begins), F.array_compact(ends), lambda a, b: F.struct(a.alias("begin"), b.alias("end")))
+
+
+def _without(text: Column, runs: Column, min_chars: int) -> Column:
+    """The text less its runs of lines of ``min_chars`` characters or more, and how many lines those have."""
+
+    def part(lines: Column, begin: Column, end: Column) -> Column:
+        return F.array_join(F.slice(lines, begin + 1, end - begin), "")
 
     def cut(lines: Column) -> Column:
-        # Between two neighbouring windows stay the lines from the end of one to the start of
-        # the next; windows that overlap or touch leave none.
-        left = F.concat(F.array(F.lit(-WINDOW)), starts)
-        right = F.concat(starts, F.array(F.size(lines)))
-        return F.array_join(
-            F.flatten(
-                F.zip_with(
-                    left,
-                    right,
-                    lambda a, b: F.slice(lines, a + WINDOW + 1, F.greatest(b - a - WINDOW, F.lit(0))),
-                )
-            ),
-            "",
-        )
+        long = F.filter(runs, lambda r: F.length(part(lines, r["begin"], r["end"])) >= min_chars)
+
+        def rest(long: Column) -> Column:
+            left = F.concat(F.array(F.lit(0)), F.transform(long, lambda r: r["end"]))
+            right = F.concat(F.transform(long, lambda r: r["begin"]), F.array(F.size(lines)))
+            return F.struct(
+                F.array_join(F.zip_with(left, right, lambda a, b: part(lines, a, b)), "").alias("text"),
+                F.aggregate(long, F.lit(0), lambda n, r: n + r["end"] - r["begin"]).alias("removed_lines"),
+            )
+
+        return F.get(F.transform(F.array(long), rest), F.lit(0))
 
     # An array of one element binds the split lines to a name, so they are split once.
     return F.get(F.transform(F.array(F.split(text, _LINE_END)), cut), F.lit(0))
@@ -61,20 +65,17 @@ def first_passages(docs: DataFrame, min_chars: int = 80) -> DataFrame:
 
     Returns the row in ``row``, its new ``text`` and the number of ``removed_lines``. First
     means the smallest ``doc_id`` (a missing one is smallest), then the earliest position. The
-    text is otherwise unchanged to the character. Windows under ``min_chars`` characters, such
-    as three one-word clauses, are too common to show copying and cover nothing. Missing
-    texts stay missing, texts of fewer than three lines stay whole, and rows that repeat both
-    id and text are one document, so they keep the same lines.
+    text is otherwise unchanged to the character. Unbroken stretches of repeated lines under
+    ``min_chars`` characters, such as three one-word clauses, are too common to show copying
+    and stay; how long their single lines are does not matter. Missing texts stay missing,
+    texts of fewer than three lines stay whole, and rows that repeat both id and text are one
+    document, so they keep the same lines.
     """
     rows = docs.select(F.struct("*").alias("row")).withColumn("version", F.xxhash64("row.text"))
-    lines = F.transform(
-        F.split(present("row.text"), _LINE_END),
-        lambda x: F.struct(F.xxhash64(F.btrim(x, F.lit(" \r\n"))).alias("hash"), F.length(x).alias("size")),
-    )
+    lines = F.transform(F.split(present("row.text"), _LINE_END), lambda x: F.xxhash64(F.btrim(x, F.lit(" \r\n"))))
     windows = (
         rows.select(F.col("row.doc_id").alias("doc_id"), "version", lines.alias("lines"))
         .select("doc_id", "version", F.inline(_windows(F.col("lines"))))
-        .where(F.col("size") >= min_chars)
         .select("window", "witness", F.struct("doc_id", "version", "pos").alias("at"))
     )
     repeated = (
@@ -87,16 +88,17 @@ def first_passages(docs: DataFrame, min_chars: int = 80) -> DataFrame:
         .where((F.col("at") != F.col("first.at")) & (F.col("witness") == F.col("first.witness")))
         .groupBy(F.col("at.doc_id").alias("of"), F.col("at.version").alias("of_version"))
         .agg(F.sort_array(F.collect_set("at.pos")).alias("starts"))
+        .select("of", "of_version", _runs(F.col("starts")).alias("runs"))
     )
     same = (F.col("version") == F.col("of_version")) & F.col("row.doc_id").eqNullSafe(F.col("of"))
-    # A window adds the lines that the one before it does not cover yet.
-    before = F.concat(F.array(F.lit(-WINDOW)), F.slice("starts", 1, F.size("starts") - 1))
-    added = F.zip_with(before, "starts", lambda a, b: F.least(b - a, F.lit(WINDOW)))
-    untouched = F.col("starts").isNull()
-    return rows.join(covered, same, "left").select(
-        "row",
-        F.when(untouched, F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("starts"))).alias("text"),
-        F.when(untouched, 0).otherwise(F.aggregate(added, F.lit(0), lambda n, x: n + x)).alias("removed_lines"),
+    return (
+        rows.join(covered, same, "left")
+        .select("row", F.when(F.col("runs").isNotNull(), _without(F.col("row.text"), F.col("runs"), min_chars)).alias("cut"))
+        .select(
+            "row",
+            F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(F.col("cut.text")).alias("text"),
+            F.coalesce("cut.removed_lines", F.lit(0)).alias("removed_lines"),
+        )
     )
 
 

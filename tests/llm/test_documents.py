@@ -88,6 +88,17 @@ def test_passages_inside_running_text_go_too(spark):
     assert len(got[2].split()) < 30 and got[2].endswith(prose(4, 9))
 
 
+def test_passages_of_short_lines_go_whole(spark):
+    verse = "".join(f"{prose(100 + i, 2)},\n" for i in range(12))
+    mixed = "".join(f"{prose(200 + i, 1 if 3 < i < 9 else 12)}.\n" for i in range(13))
+    short = "".join(f"{prose(300 + i, 1)}.\n" for i in range(4))
+    rows = [(1, verse + mixed + short)]
+    rows += [(i, f"{prose(i, 9)}.\n{passage}{prose(10 + i, 9)}.\n") for i, passage in enumerate((verse, mixed, short), 2)]
+    got = {r.row.doc_id: r for r in first_passages(table(spark, rows)).collect()}
+    assert [got[i].removed_lines for i in (1, 2, 3, 4)] == [0, 12, 13, 0]
+    assert got[2].text == f"{prose(2, 9)}.\n{prose(12, 9)}.\n" and got[4].text == rows[3][1]
+
+
 @pytest.mark.parametrize("sizes", [{}, {"a": 10}, {"a": 100, "b": 1, "c": 5, None: 40}, {"a": 0, None: 0}, {f"s{i}": i * i for i in range(30)}])
 def test_targets_share_all_words_by_weight_within_limits(spark, sizes):
     docs = spark.createDataFrame([(k, v) for k, v in sizes.items()], "source string, size long")
