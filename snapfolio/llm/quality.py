@@ -1,124 +1,69 @@
 """Text quality as perplexity under an interpolated modified Kneser-Ney bigram model.
 
-The model is trained on trusted texts. Its table of seen bigrams grows with them, so it is
-never sent whole to anyone: bigrams are dealt to shards by hash, and documents send every shard
-the packed bigrams that they hold of it, many documents in a block. A shard reads its part of
-the table first, then block after block, and answers with a part of each document's
-log-probability. Only tables with a row for each word of the closed vocabulary are broadcast.
+The model is trained on trusted texts and knows every word and bigram in them, however many
+there are. It is a table that is joined with the documents and never gathered. For that, the
+log-probability of a text is written as a sum over its words and bigrams: each word weighs what
+backing off to it and from it costs, each seen bigram what it saves against backing off.
 """
 
 from __future__ import annotations
 
-import heapq
-import sys
-import zlib
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import regex
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfolio.session import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-#: Words outside the vocabulary count as one of these, by their looks.
-SHAPES = ["<start>", "<again>", "<word>", "<word,>", "<word.>", "<number>", "<signs>", "<mixed>"]
-_LOOKS = [
-    (regex.compile(r"[\p{L}\p{M}'’-]+"), 2),
-    (regex.compile(r"[\"'(]*[\p{L}\p{M}'’-]+[,;:)\"']+"), 3),
-    (regex.compile(r"[\"'(]*[\p{L}\p{M}'’-]+[.?!][)\"']*"), 4),
-    (regex.compile(r"[(+#$€£]*\p{N}[\p{N}.,:/-]*[%)]?"), 5),
-    (regex.compile(r"[^\p{L}\p{N}]+"), 6),
-]
-_START, _AGAIN, _MIXED = 0, 1, 7
-_MARKS = dict.fromkeys(',;:)"', 3) | dict.fromkeys(".?!", 4)
-#: Word numbers fit 16 bits, so a bigram fits 32.
-MOST_WORDS = 65_000
-_REMEMBERED = 400_000
-#: Different words that a task counts before it passes the counts on, and bytes of text for
-#: each bucket of words.
-_COUNTED_AT_ONCE = 1_000_000
-_BYTES_A_BUCKET = 25_000_000
-_BIGRAMS_A_SHARD = 2_000_000
-#: Bigrams of documents that are packed into one set of blocks.
-_BIGRAMS_A_BLOCK = 1_000_000
-#: A copy of the table is made for every so many bytes of text for each of its bigrams, so the
-#: copies stay a small part of what is shuffled at any size.
-_BYTES_A_BIGRAM = 150
+_BLANKS = r"[\s\x1C-\x1F\x85\p{Z}]++"
+#: Words and bigrams with at least this share of all places are broadcast: two million at most,
+#: whatever the size of the model. They make up most of any text.
+_COMMON = 1e-6
 #: A text is judged as if so many words of usual perplexity came with it: a few rare words
 #: alone don't condemn a short one.
 USUAL_WORDS = 30
 
 
-def _looks(word: str) -> int:
-    """The number of a word's looks; the commonest are told without a pattern."""
-    if word.isalpha():
-        return 2
-    if word[:-1].isalpha() and word[-1] in _MARKS:
-        return _MARKS[word[-1]]
-    return next((i for looks, i in _LOOKS if looks.fullmatch(word)), _MIXED)
-
-
-class _Numbers(dict):
-    """Word numbers by word, as written; words met for the first time are looked up."""
-
-    def __init__(self, vocabulary: list[str]):
-        super().__init__()
-        self.known = {w: i + len(SHAPES) for i, w in enumerate(vocabulary)}
+@dataclass
+class KneserNey:
+    """A bigram model: ``weights`` holds the ``weight`` and count ``n`` of each ``feature``, a
+    hashed word or bigram, and ``looks`` those of words never seen, by :func:`_look`; the rarest
+    looks weigh ``odd_look``. ``log_size`` is what a word never seen costs besides."""
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        lowered = word.lower()
-        n = self.known.get(lowered)
-        if n is None:
-            n = _looks(lowered)
-        self[word] = n
-        return n
+    weights: DataFrame
+    looks: DataFrame
+    odd_look: float
+    log_size: float
+    places: int
 
 
-def bigrams(text: str | None, numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The different bigrams of a text and their counts. A word that repeats the one before it
-    follows that as ``<again>``, which trusted prose hardly ever has."""
-    words = (text or "").split()
-    ids = np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
-    again = np.fromiter(map(str.__eq__, words[1:], words), bool, max(len(words) - 1, 0))
-    before = np.r_[np.uint32(_START), ids][: len(ids)] << np.uint32(16)
-    ids[1:][again] = _AGAIN
-    return np.unique(before | ids, return_counts=True)
+def _look(word: Column) -> Column:
+    """A word with its letters as one a and its numbers as one 0, so that only its signs tell."""
+    letters = F.regexp_replace(word, r"[\p{L}\p{M}]++(?:['’-][\p{L}\p{M}]++)*+", "a")
+    return F.regexp_replace(letters, "0++(?:[.,:/-]0++)*+", "0")
 
 
-def _packed(pairs: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
-    """Sorted bigrams and their counts, compressed: each byte of the numbers stands with its like,
-    and first words as the difference to the one before."""
-    first, second = np.diff(pairs >> 16, prepend=np.uint32(0)).astype("<u2"), pairs.astype("<u2")
-    columns = [x.view(np.uint8)[i::2] for x in (first, second) for i in (0, 1)]
-    return zlib.compress(np.concatenate(columns).tobytes(), 1), zlib.compress(counts.astype("<u4").tobytes(), 1)
+def _places(texts: DataFrame) -> DataFrame:
+    """Each row of ``texts`` once for every ``word`` and once for the end of its text, with the hashes
+    ``first`` and ``second`` of the bigram that ends there.
 
+    Words are lower-cased, with all digits as 0. The end of a text is also what its first word
+    follows, so everything is the first of one bigram and the second of another. A word that
+    repeats the one before it counts as another word, which trusted prose hardly ever has.
+    """
+    plain = F.translate(F.lower("text"), "123456789", "0" * 9)
+    words = F.concat(F.array_remove(F.split(plain, _BLANKS), ""), F.array(F.lit("")))
+    others = [c for c in texts.columns if c != "text"]
+    # The outer form of the explode has no filter put before it, which would split all texts twice.
+    rows = texts.select(*others, words.alias("words")).select("*", F.posexplode_outer("words").alias("at", "word"))
 
-def _unpacked(pairs: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """What :func:`_packed` was given."""
-    low, high, second_low, second_high = np.frombuffer(zlib.decompress(pairs), np.uint8).reshape(4, -1).astype(np.uint32)
-    first = np.cumsum(low | high << 8, dtype=np.uint32) << 16
-    return first | second_high << 8 | second_low, np.frombuffer(zlib.decompress(counts), "<u4")
+    def hashed(back: int) -> Column:
+        word, before = (F.coalesce(F.get("words", F.col("at") - k), F.lit("")) for k in (back, back + 1))
+        return F.when((word == before) & (word != ""), F.xxhash64(word, F.lit("again"))).otherwise(F.xxhash64(word))
 
-
-@dataclass
-class KneserNey:
-    """A bigram model: ``seen`` holds the discounted probability of each seen bigram; ``words``,
-    ``left_over`` and ``follows`` are indexed by word number or list the vocabulary."""
-
-    words: list[str]
-    seen: DataFrame
-    n_seen: int
-    left_over: np.ndarray
-    follows: np.ndarray
+    return rows.where("at > 0 or word != ''").select(*others, "word", hashed(1).alias("first"), hashed(0).alias("second"))
 
 
 def _discounts(of_count: dict[int, int]) -> list[float]:
@@ -128,206 +73,62 @@ def _discounts(of_count: dict[int, int]) -> list[float]:
     return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3)]
 
 
-def frequent_words(texts: DataFrame, most: int) -> list[str]:
-    """The ``most`` words that occur most often in ``text``, lower-cased, at least twice each.
-
-    Nearly all different words are rare, so tasks send their counts as compressed lists, one
-    for each bucket of words; a bucket adds them up and passes on its most frequent words only.
-    """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // _BYTES_A_BUCKET + 8
-
-    def lists(found: Counter[str]) -> pd.DataFrame:
-        dealt = [[] for _ in range(buckets)]
-        for word in sorted(found):
-            dealt[zlib.crc32(word.encode("utf-8", "replace")) % buckets].append(word)
-        rows = [
-            (i, zlib.compress(" ".join(words).encode("utf-8", "replace"), 1), zlib.compress(np.array([found[w] for w in words], "<i8").tobytes(), 1))
-            for i, words in enumerate(dealt)
-            if words
-        ]
-        return pd.DataFrame(rows, columns=["bucket", "words", "counts"])
-
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                found.update(text.lower().split())
-                if len(found) > _COUNTED_AT_ONCE:
-                    yield lists(found)
-                    found.clear()
-        yield lists(found)
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def best() -> pd.DataFrame:
-            top = heapq.nsmallest(most, ((-n, word) for word, n in total.items() if n > 1))
-            return pd.DataFrame({"word": pd.Series([w for _, w in top], dtype=object), "n": [-n for n, _ in top]})
-
-        total: dict[str, int] = defaultdict(int)
-        at = None
-        for batch in batches:
-            for bucket, words, counts in zip(batch["bucket"], batch["words"], batch["counts"]):
-                if bucket != at:
-                    yield best()
-                    total.clear()
-                    at = bucket
-                for word, n in zip(zlib.decompress(words).decode().split(" "), np.frombuffer(zlib.decompress(counts), "<i8").tolist()):
-                    total[word] += n
-        yield best()
-
-    counts = (
-        texts.select("text")
-        .mapInPandas(count_words, "bucket int, words binary, counts binary")
-        .repartition(buckets, "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInPandas(add_up, "word string, n long")
-    )
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
-
-
-def fit_kneser_ney(docs: DataFrame, trusted: DataFrame, most_words: int = 20_000) -> KneserNey:
-    """Train on the documents whose ``doc_id`` is in ``trusted``.
-
-    The vocabulary is the ``most_words`` most frequent words of all documents. Texts are never
-    shuffled to find the trusted ones, only their packed bigrams are.
-    """
-    texts = docs.select("doc_id", "text").where("text is not null and doc_id is not null")
-
-    words = frequent_words(texts, min(most_words, MOST_WORDS))
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = _Numbers(words)
-        for batch in batches:
-            packed = [_packed(*bigrams(t, numbers)) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "pairs": [p for p, _ in packed], "counts": [n for _, n in packed]})
-
-    def count_bigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
-            parts = [_unpacked(p, n) for p, n in zip(batch["pairs"], batch["counts"])]
-            pairs, at = np.unique(np.concatenate([p for p, _ in parts]), return_inverse=True)
-            n = np.bincount(at, weights=np.concatenate([n for _, n in parts]), minlength=len(pairs))
-            yield pd.DataFrame({"pair": pairs.astype(np.int64), "n": n.astype(np.int64)})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    ids = trusted.select("doc_id").distinct().hint("merge")  # grows with the documents: not to be broadcast
-    packed = texts.mapInPandas(pack, f"doc_id {kind}, pairs binary, counts binary").join(ids, "doc_id", "left_semi")
-    table = packed.select("pairs", "counts").mapInPandas(count_bigrams, "pair long, n long")
-    table = table.groupBy("pair").agg(F.sum("n").alias("n"))
-    table = materialize(
-        table.select("pair", "n", F.shiftright("pair", 16).alias("first"), F.col("pair").bitwiseAND(0xFFFF).alias("second"))
-    )
+def fit_kneser_ney(docs: DataFrame, trusted: DataFrame) -> KneserNey:
+    """Train on the documents whose ``doc_id`` is in ``trusted``."""
+    ids = trusted.select("doc_id").distinct()
+    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text")
+    table = materialize(_places(texts).groupBy("first", "second").agg(F.count("*").alias("n")))
     of_count = {r["k"]: r["m"] for r in table.groupBy(F.least("n", F.lit(5)).alias("k")).agg(F.count("*").alias("m")).collect()}
     d1, d2, d3 = _discounts(of_count)
     discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-    size = len(words) + len(SHAPES)
-    left_over, total, follows = np.ones(size), np.ones(size), np.ones(size)
-    for r in table.groupBy("first").agg(F.sum("n").alias("n"), F.sum(discount).alias("d")).collect():
-        total[r["first"]], left_over[r["first"]] = r["n"], r["d"] / r["n"]
-    for r in table.groupBy("second").agg(F.count("*").alias("n")).collect():
-        follows[r["second"]] += r["n"]
-
-    @F.pandas_udf("double")
-    def of_total(first: pd.Series, kept: pd.Series) -> pd.Series:
-        return kept / total[first.to_numpy()]
-
-    seen = table.select("pair", of_total("first", F.col("n") - discount).alias("p"))
-    return KneserNey(words, seen, sum(of_count.values()), left_over, follows / follows.sum())
-
-
-def _dealt(part: list[tuple[int, np.ndarray, np.ndarray]], shards: int, teams: int) -> pd.DataFrame:
-    """A block for each shard with the bigrams that some documents hold of it. All blocks of a
-    part go to one team, that is, to one copy of the table."""
-    keys = np.array([k for k, _, _ in part], np.int64)
-    pairs, n = np.concatenate([p for _, p, _ in part]), np.concatenate([n for _, _, n in part])
-    of = np.repeat(np.arange(len(part)), [len(p) for _, p, _ in part])
-    shard = _shard(pairs, shards)
-    order = np.argsort(shard, kind="stable")
-    ends = np.searchsorted(shard[order], np.arange(shards + 1))
-    rows = []
-    for s, (a, b) in enumerate(zip(ends, ends[1:])):
-        if b > a:
-            held, sizes = np.unique(of[order[a:b]], return_counts=True)
-            packed = _packed(pairs[order[a:b]], n[order[a:b]])
-            rows.append((s, int(keys[0] % teams), 1, keys[held].tobytes(), sizes.astype(np.int64).tobytes(), *packed))
-    return pd.DataFrame(rows, columns=_BLOCK)
-
-
-_BLOCK = ["shard", "team", "asks", "keys", "sizes", "pairs", "counts"]
-_BLOCK_TYPES = "shard int, team int, asks int, keys binary, sizes binary, pairs binary, counts binary"
 
+    as_first = F.struct(F.col("first").alias("word"), "n", discount.alias("left"), F.lit(0).alias("follows"))
+    as_second = F.struct(F.col("second").alias("word"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("left"), F.lit(1).alias("follows"))
+    sides = table.select(F.inline(F.array(as_first, as_second)))
+    words = materialize(sides.groupBy("word").agg(F.sum("n").alias("n"), F.sum("left").alias("left"), (F.sum("follows") + 1).alias("follows")))
+    totals = words.agg(F.sum("follows").alias("follows"), F.sum("n").alias("n")).first()
+    size = (totals["follows"] or 0) + 1  # one for a word never seen
+
+    saved = F.log1p((F.col("n") - discount) / (F.col("left") * F.col("follows") / size))
+    pairs = (
+        table.join(words.select(F.col("word").alias("first"), "left"), "first")
+        .join(words.select(F.col("word").alias("second"), "follows"), "second")
+        .select(F.xxhash64("first", "second").alias("feature"), saved.alias("weight"), "n")
+    )
+    single = words.select(F.col("word").alias("feature"), F.log(F.col("follows") * F.col("left") / F.col("n")).alias("weight"), "n")
 
-def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
-    return pairs.astype(np.uint32) * np.uint32(2654435761) % np.uint32(shards)
+    places = totals["n"] or 0
+    looks = _places(texts).where("word != ''").groupBy(_look(F.col("word")).alias("look")).agg(F.count("*").alias("n"))
+    looks = materialize(looks.where(F.col("n") >= places * _COMMON).select("look", F.log(F.col("n") / places).alias("look_weight")))
+    return KneserNey(materialize(single.union(pairs)), looks, math.log(max(1 / (places + 1), _COMMON)), math.log(size), places)
 
 
 def perplexities(docs: DataFrame, model: KneserNey, columns: Sequence[str] | None = None) -> DataFrame:
     """Every row of ``docs``, or the named columns of it, in ``row`` with its ``key``, its
-    ``perplexity`` and number of ``words``, both null for texts without words.
-
-    ``docs`` should come from a stored table: a task that is lost is run again on the same rows.
-    """
-    shards = model.n_seen // _BIGRAMS_A_SHARD + 6
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    teams = size // (_BYTES_A_BIGRAM * max(model.n_seen, 100_000)) + 1
-    words, left_over, follows = model.words, model.left_over, model.follows
+    ``perplexity`` and number of ``words``, the end of the text among them; both are null for
+    texts without words."""
     keyed = docs.select(F.struct(*(columns or ["*"])).alias("row"), "text", document_key(docs).alias("key"))
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = _Numbers(words)
-        part, held = [], 0
-        for batch in batches:
-            for key, text in zip(batch["key"], batch["text"]):
-                pairs, n = bigrams(text, numbers)
-                if len(pairs):
-                    part.append((key, pairs, n))
-                    held += len(pairs)
-                if held >= _BIGRAMS_A_BLOCK:
-                    yield _dealt(part, shards, teams)
-                    part, held = [], 0
-        if part:
-            yield _dealt(part, shards, teams)
-
-    def share_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pairs, p = batch["pair"].to_numpy(np.uint32), batch["p"].to_numpy(np.float32)
-            shard = _shard(pairs, shards)
-            for s in np.unique(shard):
-                part = pairs[shard == s].tobytes(), p[shard == s].tobytes()
-                yield pd.DataFrame([(s, t, 0, b"", b"", *part) for t in range(teams)], columns=_BLOCK)
-
-    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place, table, known, p_known = None, [], None, None
-        for batch in batches:
-            for shard, team, asks, keys, sizes, pairs, counts in batch[_BLOCK].itertuples(index=False):
-                if place != (shard, team):
-                    place, table, known = (shard, team), [], None
-                if not asks:
-                    table.append((pairs, counts))
-                    continue
-                if known is None:  # the whole part of the table came before the first block
-                    known = np.frombuffer(b"".join(p for p, _ in table), np.uint32)
-                    order = np.argsort(known)
-                    known = np.r_[known[order], np.uint32(0xFFFFFFFF)]  # no word has this number
-                    p_known = np.r_[np.frombuffer(b"".join(p for _, p in table), np.float32)[order], np.float32(0)]
-                    table = []
-                held, n = _unpacked(pairs, counts)
-                at = np.searchsorted(known, held)
-                p = np.where(known[at] == held, p_known[at], 0.0) + left_over[held >> 16] * follows[held & 0xFFFF]
-                starts = np.r_[0, np.cumsum(np.frombuffer(sizes, np.int64))[:-1]]
-                log_p, n = np.add.reduceat(n * np.log(p), starts), np.add.reduceat(n.astype(np.int64), starts)
-                yield pd.DataFrame({"key": np.frombuffer(keys, np.int64), "log_p": log_p, "n": n})
-
-    blocks = keyed.select("key", "text").mapInPandas(deal, _BLOCK_TYPES)
-    answers = (
-        model.seen.mapInPandas(share_out, _BLOCK_TYPES)
-        .union(blocks)
-        .repartition(shards * teams, "shard", "team")
-        .sortWithinPartitions("shard", "team", "asks")
-        .mapInPandas(answer, "key long, log_p double, n long")
+    features = _places(keyed.select("key", "text")).select(
+        "key", "word", F.posexplode(F.array("second", F.xxhash64("first", "second"))).alias("pair", "feature")
+    )
+    common = F.col("n") >= model.places * _COMMON
+    near = F.broadcast(model.weights.where(common).select("feature", "weight"))
+    far = model.weights.where(~common).select("feature", "weight")
+    # Most of a text is common and adds up where the text is; only the rest is shuffled.
+    sums = features.join(near, "feature", "left").groupBy("key").agg(F.sum("weight").alias("weight"), F.sum(1 - F.col("pair")).alias("words"))
+    look = F.when((F.col("pair") == 0) & (F.col("word") != ""), _look(F.col("word")))
+    unseen = F.when(F.col("look").isNull(), 0.0).otherwise(F.coalesce("look_weight", F.lit(model.odd_look)))
+    rest = (
+        features.join(near, "feature", "left_anti")
+        .select("key", "feature", look.alias("look"))
+        .join(F.broadcast(model.looks), "look", "left")
+        .select("key", "feature", unseen.alias("unseen"))
+        .join(far, "feature", "left")
+        .groupBy("key")
+        .agg(F.sum(F.coalesce("weight", "unseen")).alias("weight"), F.lit(0).cast("long").alias("words"))
     )
-    scores = answers.groupBy("key").agg(F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity"), F.sum("n").alias("words"))
+    weight = F.coalesce(F.sum("weight"), F.lit(0.0))
+    scores = sums.union(rest).groupBy("key").agg(F.exp(model.log_size - weight / F.sum("words")).alias("perplexity"), F.sum("words").alias("words"))
     return keyed.drop("text").join(scores, "key", "left").select("row", "key", "perplexity", "words")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -270,43 +271,53 @@ def test_later_categories_use_earlier_ones(spark):
     assert all(len(r.p) == 2 for r in table(spark, ODD).select(predict_chain(chain, F.col("text")).alias("p")).collect())
 
 
-def test_perplexity_equals_the_formula(spark):
+def test_perplexity_equals_the_formula(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_COMMON", 0.05)  # both ways to look up a weight are taken
     rng = random.Random(7)
     texts = [" ".join(rng.choices("a b c d e f".split(), [9, 5, 3, 2, 1, 1], k=rng.randint(1, 40))) for _ in range(80)]
-    docs = table(spark, [(i, t) for i, t in enumerate(texts)])
-    model = quality.fit_kneser_ney(docs, docs)
-    numbers = quality._Numbers(model.words)
-    seen = {r.pair: r.p for r in model.seen.collect()}
-    total = defaultdict(float)
-    for pair, p in seen.items():
-        total[pair >> 16] += p
-    for first, p in total.items():  # seen and left-over mass make one
-        assert p + model.left_over[first] == pytest.approx(1)
-    assert model.follows.sum() == pytest.approx(1)
-    import math
-
-    got = quality.perplexities(table(spark, ODD + [(90 + i, t) for i, t in enumerate(texts[:20])]), model).collect()
-    for r in got:
-        pairs, n = quality.bigrams(r.row.text, numbers)
-        logs = [c * math.log(seen.get(int(p), 0) + model.left_over[p >> 16] * model.follows[p & 0xFFFF]) for p, c in zip(pairs, n)]
+
+    def pairs(text):
+        words = re.sub("[0-9]", "0", (text or "").lower()).split()
+        marked = ["<end>", *(f"{w} again" if i and w == words[i - 1] else w for i, w in enumerate(words)), "<end>"]
+        return list(zip(marked, marked[1:])) if words else []
+
+    seen = Counter(p for t in texts for p in pairs(t))
+    cut = quality._discounts(Counter(seen.values()))
+    total, left, follows = Counter(), Counter(), Counter()
+    for (a, b), n in seen.items():
+        total[a] += n
+        left[a] += cut[min(n, 3) - 1]
+        follows[b] += 1
+    size = len(seen) + len(follows) + 1
+    places = sum(seen.values())
+    looks = {True: (places - len(texts)) / places, False: max(1 / (places + 1), 0.05)}
+
+    def p(a, b):
+        known = (seen[a, b] - cut[min(seen[a, b], 3) - 1]) / total[a] if seen[a, b] else 0
+        look = 1 if b in follows or b == "<any other>" else looks[b.removesuffix(" again").isalpha()]
+        return known + (left[a] / total[a] if total[a] else 1) * (follows[b] + 1) / size * look
+
+    for a in total:  # all seen words and one never seen
+        assert sum(p(a, b) for b in [*follows, "<any other>"]) == pytest.approx(1)
+    model = quality.fit_kneser_ney(*[table(spark, list(enumerate(texts)))] * 2)
+    more = [(90, "a 17 b"), (91, "never\u00a0seen A")] + [(100 + i, t) for i, t in enumerate(texts[:20])]
+    for r in quality.perplexities(table(spark, ODD[:5] + ODD[7:] + more), model).collect():
+        logs = [math.log(p(*x)) for x in pairs(r.row.text)]
         assert (r.perplexity is None) == (not logs)
         if logs:
-            assert r.perplexity == pytest.approx(math.exp(-sum(logs) / n.sum()), rel=1e-3)
-
-
-def test_words_count_by_their_looks_with_or_without_the_short_way():
-    for word in ["word", "word's", "word'", "word,", "word.", "(word)", "wörd!!", "it’s", "12.5%", "***", "a1", "'", "é", "x-", "ǅ."]:
-        by_pattern = next((i for looks, i in quality._LOOKS if looks.fullmatch(word)), quality._MIXED)
-        assert quality._looks(word) == by_pattern
-
-
-def test_frequent_words_equal_a_plain_count(spark):
-    rng = random.Random(9)
-    texts = [" ".join(f"W{int(rng.paretovariate(0.6)) % 900}" for _ in range(50)) for _ in range(60)] + ["", None, "\ud83d\ude00".encode("utf-16", "surrogatepass").decode("utf-16")]
-    counts = Counter(w for t in texts for w in (t or "").lower().split())
-    expected = [w for w, n in sorted(counts.items(), key=lambda x: (-x[1], x[0])) if n > 1][:70]
-    docs = table(spark, list(enumerate(texts))).where("text is not null").repartition(5)
-    assert quality.frequent_words(docs, 70) == expected
+            assert r.perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)))
+
+
+def test_rare_words_of_a_small_language_are_known(spark):
+    # One language has 30,000 words, each more frequent than any of the other's 200.
+    large = [(i, " ".join(f"w{''.join(chr(97 + int(d)) for d in str(j))}" for j in range(i % 10 * 3000, i % 10 * 3000 + 3000)), "en") for i in range(60)]
+    words = ["é" + w for w in prose(4, 200).split()]
+    small = [(100 + i, " ".join(words[i % 5 * 40 : i % 5 * 40 + 40]), "fr") for i in range(10)]
+    salad = (200, " ".join(random.Random(5).sample(words, 40)), "fr")
+    docs = table(spark, large + small + [salad])
+    model = quality.fit_kneser_ney(docs, docs.where("doc_id < 200"))
+    got = {r.row.doc_id: r.perplexity for r in quality.perplexities(docs, model, ["doc_id"]).collect()}
+    assert got[200] > 100 * max(got[100 + i] for i in range(10))
 
 
 def test_quality_rejects_what_trusted_texts_never_look_like(spark):
