@@ -4,13 +4,17 @@ Hashes of neighbouring words are winnowed: of every two, the smaller is a finger
 three words that a document shares with a template have one in common.
 An inverted index from the templates' fingerprints gives the places of a document worth a
 look; there the template is aligned with the text within a narrow band, which allows for
-words that were added, dropped or replaced.
+words that were added, dropped or replaced. Numbers and words that tell versions and variants
+apart must agree. Whole licence texts are too long for that and are found by the three-word
+grams that occur once in them.
 """
 
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -22,27 +26,72 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Common notices by SPDX identifier; "Copyright-Notice" is none, but often the only sign.
+#: What follows a blank in a name only tells the wordings of one licence apart.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License",
     "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "Copyright-Notice": "All rights reserved",
 }
+_GNU = [
+    ("GPL", "General", ("1", "2", "3")),
+    ("LGPL", "Library General", ("2",)),
+    ("LGPL", "Lesser General", ("2.1", "3")),
+    ("AGPL", "Affero General", ("3",)),
+]
+for _short, _kind, _versions in _GNU:
+    for _v in _versions:
+        _name = f"{_short}-{_v if '.' in _v else _v + '.0'}"
+        TEMPLATES[_name] = f"This work is licensed under the GNU {_kind} Public License, version {_v}"
+        TEMPLATES[f"{_name} header"] = (
+            f"under the terms of the GNU {_kind} Public License as published by the Free Software Foundation, either version {_v}"
+        )
+        TEMPLATES[f"{_name} only"] = f"under the terms of the GNU {_kind} Public License version {_v} as published by the Free Software Foundation"
+for _kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    for _v in ("2.0", "2.5", "3.0", "4.0"):
+        TEMPLATES[f"CC-{_kind}-{_v}"] = f"Licensed under CC {_kind} {_v}"
+#: Whole licences by SPDX identifier.
+TEXTS = {p.stem: p.read_text("utf-8") for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+_TELLING = {"lesser", "library", "affero", "nc", "nd", "sa"}
 GRAM, WINNOW, BAND = 2, 2, 3
+#: Templates of so many words share several fingerprints with any text that holds them.
+_LONG = 16
 _WORD = regex.compile(r"[^\W_]+(?:[.][0-9]+)*")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-cased words; a dotted number is one."""
-    return _WORD.findall((text or "").lower())
+    """Lower-cased words; a dotted number is one, and 2.0 the same as 2."""
+    return [w.removesuffix(".0") for w in _WORD.findall((text or "").lower())]
+
+
+def telling(words: list[str]) -> list[str]:
+    """The words that tell versions and variants of a licence apart."""
+    return [w for w in words if w in _TELLING or w[0].isdigit()]
+
+
+def trigrams(words: np.ndarray) -> np.ndarray:
+    """A number for every three neighbouring words, from word numbers under 2 ** 21."""
+    return words[:-2] << 42 | words[1:-1] << 21 | words[2:]
+
+
+def whole_texts(words: np.ndarray, grams: dict[str, tuple[np.ndarray, np.ndarray, int]]) -> Iterator[tuple[str, float, int, int, int]]:
+    """Name, coverage, words found, first and last word of every stretch that shares grams with a
+    text; ``grams`` holds each text's sorted grams, their places and its length."""
+    held = trigrams(words)
+    known = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0))
+    for name, (sought, places, length) in grams.items():
+        if 2 * len(known) < len(sought):
+            continue
+        at = np.minimum(np.searchsorted(sought, held[known]), len(sought) - 1)
+        hit = sought[at] == held[known]
+        here, there = known[hit], places[at[hit]]
+        # A jump by a quarter of the text leads to another copy of it, or from a stray gram.
+        for part in np.split(np.arange(len(here)), np.flatnonzero(np.abs(np.diff(here - there)) > length / 4) + 1):
+            if len(part):
+                share = len(np.unique(there[part])) / len(sought)
+                yield name, share, round(share * length), int(here[part[0]]), int(here[part[-1]]) + 2
 
 
 def fingerprints(words: np.ndarray) -> list[tuple[int, int]]:
@@ -80,7 +129,8 @@ def align(template: list[int], words: list[int], start: int, band: int = BAND) -
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
     """The templates that documents hold: ``doc_id``, ``license``, ``coverage``, ``first_word``, ``last_word``.
 
-    ``coverage`` is the share of a template's words found in order, ``min_coverage`` at least.
+    ``coverage`` is the share of a template's words found in order, or of a whole text's grams,
+    ``min_coverage`` at least.
     Where templates overlap in the text, the one with the most words found stays, then the one
     with the larger coverage. One row for each place; missing and empty texts hold none.
     """
@@ -88,23 +138,36 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, min
     numbered = {
         name: [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)] for name, text in sorted(templates.items())
     }
+    tells = {name: telling(words_of(text)) for name, text in templates.items()}
+    grams = {}
+    for name, text in TEXTS.items():
+        ids = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)], np.int64)
+        each, places_of, n = np.unique(trigrams(ids), return_index=True, return_counts=True)
+        grams[name] = each[n == 1], places_of[n == 1], len(ids)
     index: dict[int, list[tuple[str, int]]] = {}
     for name, template in numbered.items():
         for at, gram in fingerprints(np.array(template, np.int64)):
             index.setdefault(gram, []).append((name, at))
 
     def places(text: str | None) -> list[tuple[str, float, int, int]]:
-        words = [vocabulary.get(w, 0) for w in words_of(text)]
-        starts = {(name, at - k) for at, gram in fingerprints(np.array(words, np.int64)) if gram in index for name, k in index[gram]}
+        plain = words_of(text)
+        words = [vocabulary.get(w, 0) for w in plain]
+        starts = Counter((name, at - k) for at, gram in fingerprints(np.array(words, np.int64)) if gram in index for name, k in index[gram])
         found = []
+        if len(words) > 2:
+            for name, share, n, first, last in whole_texts(np.array(words, np.int64), grams):
+                if share >= min_coverage:
+                    found.append((-n, -share, first, last, name))
         for name, start in starts:
+            if len(numbered[name]) >= _LONG and sum(starts.get((name, start + k), 0) for k in range(-2 * BAND, 2 * BAND + 1)) < 2:
+                continue
             n, first, last = align(numbered[name], words, start)
-            if n and n / len(numbered[name]) >= min_coverage:
+            if n and n / len(numbered[name]) >= min_coverage and telling(plain[first : last + 1]) == tells[name]:
                 found.append((-n, -n / len(numbered[name]), first, last, name))
         taken: list[tuple[str, float, int, int]] = []
         for _, coverage, first, last, name in sorted(found):
             if all(last < a or first > b for _, _, a, b in taken):
-                taken.append((name, -coverage, first, last))
+                taken.append((name.split(" ")[0], -coverage, first, last))
         return taken
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from snapfolio.llm import quality, simhash
+from snapfolio.llm import license_scan, quality, simhash
 from snapfolio.llm.components import connected_components
 from snapfolio.llm.decontamination import MASKS, WINDOW, find_leaks, without_leaks
 from snapfolio.llm.exact_dedup import exact_groups
@@ -346,6 +346,22 @@ def test_licenses_are_found_with_their_place(spark):
     assert got[2][2] == pytest.approx(11 / 12)
 
 
+def test_headers_variants_and_whole_licenses_are_told_apart(spark):
+    header = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by\n# the Free Software Foundation{} version {} of the License"
+    rows = {
+        "GPL-2.0": header.format("General", "; either", 2),
+        "LGPL-2.1": header.format("Lesser General", "; either", 2.1),
+        "AGPL-3.0": header.format("Affero General", ", either", 3),
+        "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0",
+    } | {name: f"{prose(1, 20)}\n{text}\n{prose(2, 20)}" for name, text in license_scan.TEXTS.items()}
+    rows = [*rows.items(), ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1")]
+    got = defaultdict(list)
+    for r in scan_licenses(table(spark, [(i, text) for i, (_, text) in enumerate(rows)])).collect():
+        got[r.doc_id].append((r.last_word - r.first_word, r.license))
+    assert [max(got[i], default=(0, None))[1] for i in range(len(rows))] == [name for name, _ in rows]
+    assert max(got[4])[0] > 900  # the whole text, not a sentence of it
+
+
 def test_operators_take_an_empty_table(spark):
     none = table(spark, [])
     assert exact_groups(none).count() == first_passages(none).count() == scan_licenses(none).count() == 0
