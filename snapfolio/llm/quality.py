@@ -114,8 +114,9 @@ def perplexities(docs: DataFrame, model: KneserNey, columns: Sequence[str] | Non
     common = F.col("n") >= model.places * _COMMON
     near = F.broadcast(model.weights.where(common).select("feature", "weight"))
     far = model.weights.where(~common).select("feature", "weight")
+    copies = F.count_if((F.col("pair") == 0) & (F.col("word") == ""))  # rows that share a key; each ends once
     # Most of a text is common and adds up where the text is; only the rest is shuffled.
-    sums = features.join(near, "feature", "left").groupBy("key").agg(F.sum("weight").alias("weight"), F.sum(1 - F.col("pair")).alias("words"))
+    sums = features.join(near, "feature", "left").groupBy("key").agg(F.sum("weight").alias("weight"), F.sum(1 - F.col("pair")).alias("words"), copies.alias("copies"))
     look = F.when((F.col("pair") == 0) & (F.col("word") != ""), _look(F.col("word")))
     unseen = F.when(F.col("look").isNull(), 0.0).otherwise(F.coalesce("look_weight", F.lit(model.odd_look)))
     rest = (
@@ -125,16 +126,16 @@ def perplexities(docs: DataFrame, model: KneserNey, columns: Sequence[str] | Non
         .select("key", "feature", unseen.alias("unseen"))
         .join(far, "feature", "left")
         .groupBy("key")
-        .agg(F.sum(F.coalesce("weight", "unseen")).alias("weight"), F.lit(0).cast("long").alias("words"))
+        .agg(F.sum(F.coalesce("weight", "unseen")).alias("weight"), F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("copies"))
     )
     weight = F.coalesce(F.sum("weight"), F.lit(0.0))
-    scores = sums.union(rest).groupBy("key").agg(F.exp(model.log_size - weight / F.sum("words")).alias("perplexity"), F.sum("words").alias("words"))
+    scores = sums.union(rest).groupBy("key").agg(F.exp(model.log_size - weight / F.sum("words")).alias("perplexity"), F.expr("sum(words) div sum(copies)").alias("words"))
     return keyed.drop("text").join(scores, "key", "left").select("row", "key", "perplexity", "words")
 
 
 def document_key(docs: DataFrame) -> Column:
     """Tells documents apart by id, text and, if there is one, language. Rows that repeat them
-    all share a key; their sums double alike."""
+    all share a key and are scored as one."""
     return F.xxhash64(*[c for c in ("lang", "doc_id", "text") if c in docs.columns])
 
 

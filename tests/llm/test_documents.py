@@ -333,6 +333,12 @@ def test_quality_rejects_what_trusted_texts_never_look_like(spark):
     assert lone == len(ODD) - 3
 
 
+def test_rows_that_repeat_a_document_are_scored_as_one(spark):
+    docs = table(spark, [(1, "one two three")] * 9 + [(2, "one two three")])
+    got = quality.perplexities(docs, quality.fit_kneser_ney(docs, docs)).collect()
+    assert len(got) == 10 and {r.words for r in got} == {4} and len({round(r.perplexity, 6) for r in got}) == 1
+
+
 def test_licenses_are_found_with_their_place(spark):
     rows = ODD + [
         (40, f"{prose(1, 12)}\nReleased under the MIT License.\n{prose(2, 5)}"),
