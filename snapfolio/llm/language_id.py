@@ -82,8 +82,8 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int = 4) -> LanguageModel:
     """Learn centroids from rows of ``text`` and ``lang``; rows that lack either are ignored.
 
-    Document frequencies come from all rows. Clusters come from ``per_language`` rows of each
-    language, those with the smallest hash of their text, one task for each language.
+    Document frequencies come from all rows. Clusters come from ``per_language`` different texts of each
+    language, those with the smallest hash, one task for each language.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     counted = labelled.select("text").mapInPandas(_document_frequencies, "feature int, texts long")
@@ -100,8 +100,10 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int =
         least = [float(np.quantile(cosine[own == c], 0.01)) * 0.9 for c in used]
         return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": list(centers[used]), "least": least})
 
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = labelled.withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language)
+    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = hashed.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= per_language)
+    sample = hashed.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "text").distinct()
     learned = (
         sample.select("lang", "text")
         .groupBy("lang")

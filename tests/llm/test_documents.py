@@ -339,6 +339,14 @@ def test_rows_that_repeat_a_document_are_scored_as_one(spark):
     assert len(got) == 10 and {r.words for r in got} == {4} and len({round(r.perplexity, 6) for r in got}) == 1
 
 
+def test_a_text_with_many_copies_does_not_make_up_a_language(spark):
+    texts = [prose(i, 30) for i in range(40)]
+    copied = spark.createDataFrame([(t,) for t in texts], "text string").orderBy(F.xxhash64("text")).first().text
+    once = fit_languages(spark.createDataFrame([(t, "xx") for t in texts], "text string, lang string"), per_language=20)
+    often = fit_languages(spark.createDataFrame([(t, "xx") for t in texts + [copied] * 50], "text string, lang string"), per_language=20)
+    assert len(often.centroids) == len(once.centroids) > 1
+
+
 def test_licenses_are_found_with_their_place(spark):
     rows = ODD + [
         (40, f"{prose(1, 12)}\nReleased under the MIT License.\n{prose(2, 5)}"),
