@@ -87,15 +87,15 @@ def fit_chain(
 ) -> list[Link]:
     """Learn the chain from rows of ``text`` and one 0/1 column for each category, in that order.
 
-    Rows with a missing text or label are ignored. About ``most_rows`` rows, spread by a hash
-    of the text, are fitted on the driver as hashed features, so neither memory nor time there
+    Rows with a missing text or label are ignored, and equal rows count once. About ``most_rows``
+    different rows, spread by a hash of the text, are fitted on the driver as hashed features, so neither memory nor time there
     grows with the table.
     """
     usable = labelled.select("text", *[F.col(c).cast("int").alias(f"y{i}") for i, c in enumerate(categories)])
     for column in usable.columns:
         usable = usable.where(F.col(column).isNotNull())
-    share = min(1.0, most_rows / max(usable.count(), 1))
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = min(1.0, most_rows / max(usable.agg(F.approx_count_distinct(F.xxhash64("*"))).first()[0], 1))
+    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
 
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

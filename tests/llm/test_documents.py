@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from snapfolio.llm import license_scan, quality, simhash
+from snapfolio.llm import license_scan, quality, simhash, toxicity
 from snapfolio.llm.components import connected_components
 from snapfolio.llm.decontamination import MASKS, WINDOW, find_leaks, without_leaks
 from snapfolio.llm.exact_dedup import exact_groups
@@ -339,6 +339,19 @@ def test_rows_that_repeat_a_document_are_scored_as_one(spark):
     assert len(got) == 10 and {r.words for r in got} == {4} and len({round(r.perplexity, 6) for r in got}) == 1
 
 
+def smallest_hash(spark, texts):
+    return spark.createDataFrame([(t,) for t in texts], "text string").orderBy(F.pmod(F.xxhash64("text"), F.lit(1_000_000))).first().text
+
+
+def test_a_text_with_many_copies_does_not_fill_the_labelled_sample(spark, monkeypatch):
+    texts = [prose(i, 5) for i in range(2000)]
+    rows = [(t, i % 2) for i, t in enumerate(texts)] + [(smallest_hash(spark, texts), 1)] * 1500
+    sizes, telling = [], toxicity._telling
+    monkeypatch.setattr(toxicity, "_telling", lambda t, *a: sizes.append(t.count()) or telling(t, *a))
+    fit_chain(spark.createDataFrame(rows, "text string, bad int"), ["bad"], most_rows=200)
+    assert 100 < sizes[0] < 300
+
+
 def test_a_text_with_many_copies_does_not_make_up_a_language(spark):
     texts = [prose(i, 30) for i in range(40)]
     copied = spark.createDataFrame([(t,) for t in texts], "text string").orderBy(F.xxhash64("text")).first().text
