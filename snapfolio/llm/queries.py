@@ -11,9 +11,12 @@ from snapfolio.llm.decontamination import find_leaks
 from snapfolio.llm.exact_dedup import exact_groups
 from snapfolio.llm.language_id import fit_languages, identify
 from snapfolio.llm.license_scan import scan_licenses
+from snapfolio.llm.likelihood import fit_words, text_likelihoods
 from snapfolio.llm.line_dedup import first_passages
 from snapfolio.llm.mixing import plan_mix
 from snapfolio.llm.quality import judge_quality
+from snapfolio.llm.resampling import resample
+from snapfolio.llm.search import search
 from snapfolio.llm.simhash import fingerprints, group_fingerprints
 from snapfolio.llm.text import present, word_count
 from snapfolio.llm.token_counts import token_count
@@ -105,3 +108,26 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in all documents, with their coverage and place."""
     return scan_licenses(_table(spark, folder, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=10)
+
+
+def document_likelihoods(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them; the rest is held out."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = fit_words(docs.select("text", (~F.col("held_out")).alias("trains")), file)
+    scored = text_likelihoods(docs, model)
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return scored.select("row.doc_id", "row.held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the words of the benchmark, and every document's weight."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    drawn = resample(docs, _table(spark, folder, "benchmark"), percent=10, max_words=1, buckets=10_000, min_words=20, seed=2024)
+    return drawn.select("row.doc_id", "n_features", "weight", "score", "rank")
