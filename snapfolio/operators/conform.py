@@ -1,8 +1,8 @@
 """Conforming raw tables of any layout into typed, validated holdings rows.
 
 Input is one row per data row of a source table (a landed file, a workbook sheet or a
-page table): ``source_id, row_no, header, cells``, with the header carried as data. Column
-choice, cleaning, number parsing, weight imputation, validation and de-duplication are
+page table): ``source_id, row_no, cells``, and the columns that its header was resolved to,
+once for each file or different header. So cleaning, number parsing, weight imputation, validation and de-duplication are
 column expressions and windows per source, so files of different layouts conform in one
 plan. Aliases are looked up by position in the header first and the cell read second, so
 a null cell never falls through to a lower-priority alias.
@@ -40,20 +40,47 @@ def weight_fallback(norm: Column) -> Column:
     return F.when(F.size(like) > 0, rightmost(norm, F.element_at(like, 1)))
 
 
-def column_positions(header: Column, norm: Column | None = None) -> dict[str, Column]:
+def column_positions(header: Column, norm: Column | None = None, extra: Column | None = None) -> dict[str, Column]:
     """Per canonical field, the 0-based column chosen by alias priority (null if none).
 
-    ``norm`` is the header already normalised, when the caller holds it as a column.
+    ``norm`` is the header already normalised, when the caller holds it as a column. ``extra`` is an
+    array of more aliases (``field``, ``alias``), which rank after a field's own.
     """
     norm = normalized_headers(header) if norm is None else norm
-    cols = {
-        field: F.coalesce(*[rightmost(norm, alias) for alias in FIELD_ALIASES[field]])
-        for field in FIELDS
-    }
+    cols = {}
+    for field in FIELDS:
+        choices = [rightmost(norm, alias) for alias in FIELD_ALIASES[field]]
+        if extra is not None:
+            own = F.transform(F.filter(extra, lambda a: a["field"] == field), lambda a: normalize_header(a["alias"]))
+            choices.append(rightmost(norm, F.get(F.filter(own, lambda alias: F.array_contains(norm, alias)), F.lit(0))))
+        cols[field] = F.coalesce(*choices)
     cols["weight"] = F.coalesce(cols["weight"], weight_fallback(norm))
     return cols
 
 
+def choose_columns(headers: DataFrame, extra: str | None = None) -> DataFrame:
+    """``headers`` with ``columns``: where its ``header`` array has each field, the account and the
+    dates, and which required fields it lacks. ``extra`` names a column of more aliases."""
+    headers = headers.withColumn("_norm", normalized_headers(F.col("header")))
+    norm = F.col("_norm")
+    pos = column_positions(F.col("header"), norm, F.col(extra) if extra else None)
+    account = F.coalesce(*[F.nullif(F.array_position("header", h), F.lit(0)) - 1 for h in FUND_HEADERS])
+    dates = F.array(*[rightmost(norm, h) for h in DATE_HEADERS])
+    found = headers.select("*", F.struct(*[pos[f].alias(f) for f in FIELDS], account.alias("account"), dates.alias("dates")).alias("_found"))
+    missing = missing_fields({f: F.col(f"_found.{f}") for f in FIELDS})
+    return found.withColumn("columns", F.struct("_found.*", missing.alias("missing"))).drop("_norm", "_found")
+
+
+def resolve_headers(raw: DataFrame, extra: str | None = None) -> DataFrame:
+    """Table rows with ``columns`` in place of their ``header``. Each different header is resolved
+    once, however many rows carry it. ``extra`` is as in :func:`choose_columns`."""
+    keys = ["header", extra] if extra else ["header"]
+    same = [F.col(f"h.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
+    known = choose_columns(raw.select(*keys).distinct(), extra)
+    others = [f"r.{c}" for c in raw.columns if c not in keys]
+    return raw.alias("r").join(known.alias("h"), same).select(*others, "h.columns")
+
+
 def cell_at(cells: Column, index: Column) -> Column:
     """The cell at a 0-based index; null past the end of a short row."""
     return F.when(index.isNotNull(), F.try_element_at(cells, (index + 1).cast("int")))
@@ -67,8 +94,9 @@ def missing_fields(positions: dict[str, Column]) -> Column:
 
 
 def conform_rows(raw: DataFrame, sources: DataFrame, fund_from_account: bool = True) -> DataFrame:
-    """Every raw row cleaned and parsed, with its source's column choice and figures.
+    """Every raw row cleaned and parsed, with its source's figures.
 
+    ``raw`` has ``source_id, row_no, cells`` and the ``columns`` chosen for its header.
     ``sources`` has ``source_id, default_fund, fixed_date, fallback_date``: the fund used
     when no account column names one, a date that takes precedence over the date column
     (an override or the file name's date) and one used after it. Output columns include
@@ -76,28 +104,16 @@ def conform_rows(raw: DataFrame, sources: DataFrame, fund_from_account: bool = T
     ``shares``, ``market_value``, ``weight``, ``junk``, ``kept``, ``duplicate``, ``date``,
     ``date_source`` and ``invalid`` (the source has a kept record with an empty name).
     """
-    # The header is normalised once per row; every alias lookup reads that column.
-    rows = raw.join(sources, "source_id").withColumn("_norm", normalized_headers(F.col("header")))
-    norm = F.col("_norm")
-    pos = column_positions(F.col("header"), norm)
-    account = F.coalesce(*[F.when(F.array_position(F.col("header"), h) > 0, F.array_position(F.col("header"), h) - 1) for h in FUND_HEADERS])
-    date_cols = [rightmost(norm, h) for h in DATE_HEADERS]
+    # The wide cell arrays are not needed past this point; dropping them keeps the per-source
+    # shuffle and sorts narrow.
+    rows = raw.join(sources, "source_id")
     rows = rows.select(
         "*",
-        *[pos[f].alias(f"_{f}_col") for f in FIELDS],
-        account.alias("_account_col"),
-        *[c.alias(f"_date{i}_col") for i, c in enumerate(date_cols)],
-    )
-    rows = rows.select(
-        "*",
-        missing_fields({f: F.col(f"_{f}_col") for f in FIELDS}).alias("missing"),
-        *[cell_at(F.col("cells"), F.col(f"_{f}_col")).alias(f"_{f}") for f in FIELDS],
-        cell_at(F.col("cells"), F.col("_account_col")).alias("_account"),
-        *[cell_at(F.col("cells"), F.col(f"_date{i}_col")).alias(f"_date{i}") for i in range(len(date_cols))],
-    )
-    # The wide header and cell arrays are not needed past this point; dropping them keeps
-    # the per-source shuffle and sorts narrow.
-    rows = rows.drop("header", "cells", "_norm")
+        F.col("columns.missing").alias("missing"),
+        *[cell_at(F.col("cells"), F.col(f"columns.{f}")).alias(f"_{f}") for f in FIELDS],
+        cell_at(F.col("cells"), F.col("columns.account")).alias("_account"),
+        *[cell_at(F.col("cells"), F.get("columns.dates", F.lit(i))).alias(f"_date{i}") for i in range(len(DATE_HEADERS))],
+    ).drop("columns", "cells")
     ticker = clean_ticker(F.col("_ticker"))
     account_fund = F.nullif(F.upper(utrim(F.col("_account"))), F.lit("")) if fund_from_account else F.lit(None)
     rows = rows.select(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from snapfolio.functions.dates import file_extension
 from snapfolio.functions.text import normalize_header
 from snapfolio.operators import backfill as loads
-from snapfolio.operators.conform import FIELDS, column_positions, conformed_positions, missing_fields, rejected_rows
+from snapfolio.operators.conform import FIELDS, choose_columns, conformed_positions, rejected_rows
+from snapfolio.operators.ordered_loads import ordered_results
 from snapfolio.session import storage_dir
 from snapfolio.sources import landing
 from snapfolio.sources.csv_text import scan_csv
@@ -65,27 +66,22 @@ def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return read_sheets(files).where(F.col("error").isNull()).drop("error")
 
 
-def _headers(spark: SparkSession, root: str) -> DataFrame:
-    raw, _ = landing.landed_raw(_landed(spark, root))
-    return raw.where(F.col("row_no") == 1).select(F.col("source_id").alias("file_id"), "header")
-
-
 def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
     """Every header field of every read landed file, with its normalised key."""
-    return _headers(spark, root).select(
+    return landing.file_headers(_landed(spark, root)).select(
         "file_id", F.posexplode("header").alias("col_no", "header")
     ).select("file_id", F.col("col_no").cast("int").alias("col_no"), "header", F.coalesce(normalize_header("header"), F.lit("")).alias("normalized"))
 
 
 def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file, the column that supplies each holdings field."""
-    pos = column_positions(F.col("header"))
-    return _headers(spark, root).select("file_id", *[pos[f].cast("int").alias(f"{f}_col") for f in FIELDS])
+    found = choose_columns(landing.file_headers(_landed(spark, root)))
+    return found.select("file_id", *[F.col(f"columns.{f}").cast("int").alias(f"{f}_col") for f in FIELDS])
 
 
 def require_columns(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file, the required fields its headers lack."""
-    return _headers(spark, root).select("file_id", missing_fields(column_positions(F.col("header"))).alias("missing"))
+    return choose_columns(landing.file_headers(_landed(spark, root))).select("file_id", "columns.missing")
 
 
 def resolve_as_of_date(spark: SparkSession, root: str) -> DataFrame:
@@ -121,8 +117,10 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
-def _load(spark: SparkSession, root: str, override_date, store_path: str | None, report_path: str | None) -> DataFrame:
-    report, positions = loads.file_results(_landed(spark, root), override_date)
+def _load(
+    spark: SparkSession, root: str, results: tuple[DataFrame, DataFrame], store_path: str | None, report_path: str | None
+) -> DataFrame:
+    report, positions = results
     # Every file's outcome (loaded, failed with its error, or superseded) is kept.
     report.write.mode("overwrite").parquet(report_path or storage_dir(spark, "ingest_report"))
     store = SnapshotStore(spark, store_path or storage_dir(spark, "holdings"))
@@ -136,7 +134,7 @@ def backfill(
 ) -> DataFrame:
     """Load every landed holdings file; per fund and date the last good file in path order
     wins, and failed files write nothing. Each file's outcome is written to a report."""
-    return _load(spark, root, None, store_path, report_path)
+    return _load(spark, root, loads.file_results(_landed(spark, root)), store_path, report_path)
 
 
 def backfill_date_override(
@@ -147,7 +145,16 @@ def backfill_date_override(
     date: dt.date = OVERRIDE_DATE,
 ) -> DataFrame:
     """Backfill with ``date`` forced on every file."""
-    return _load(spark, root, date, store_path, report_path)
+    return _load(spark, root, loads.file_results(_landed(spark, root), date), store_path, report_path)
+
+
+def backfill_runs(
+    spark: SparkSession, root: str, store_path: str | None = None, report_path: str | None = None
+) -> DataFrame:
+    """Carry out every ordered load of a file or folder by its own rules; the last order that
+    supplies a fund and date wins. The report tells what each order did with each file."""
+    results = ordered_results(read_table(spark, root, "load_commands"), _landed(spark, root))
+    return _load(spark, root, results, store_path, report_path)
 
 
 # --- the same results in DuckDB SQL ---------------------------------------------------

@@ -82,6 +82,32 @@ COMPARE_REQUESTS = T.StructType(
     ]
 )
 
+LOAD_COMMANDS = T.StructType(
+    [
+        T.StructField("command_id", T.LongType()),
+        T.StructField("submitted_at", T.TimestampType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("recursive", T.BooleanType()),
+        T.StructField("date_override", T.DateType()),
+        T.StructField(
+            "extra_aliases",
+            T.ArrayType(T.StructType([T.StructField("field", T.StringType()), T.StructField("alias", T.StringType())])),
+        ),
+        T.StructField("header_words", T.ArrayType(T.StringType())),
+        T.StructField("missing_words", T.ArrayType(T.StringType())),
+    ]
+)
+
+PAGE_DOWNLOADS = T.StructType(
+    [
+        T.StructField("download_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("downloaded_at", T.TimestampType()),
+        T.StructField("date_override", T.DateType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 TABLES = {
     "holdings": HOLDINGS,
     "fund_registry": FUND_REGISTRY,
@@ -89,19 +115,10 @@ TABLES = {
     "landed_files": LANDED_FILES,
     "fund_pages": FUND_PAGES,
     "compare_requests": COMPARE_REQUESTS,
+    "load_commands": LOAD_COMMANDS,
+    "page_downloads": PAGE_DOWNLOADS,
 }
 
-# A table read from any source, before conforming: one row per data row, with the
-# header carried as data so files of different layouts share one plan.
-RAW_ROWS = T.StructType(
-    [
-        T.StructField("source_id", T.LongType()),
-        T.StructField("row_no", T.LongType()),
-        T.StructField("header", T.ArrayType(T.StringType())),
-        T.StructField("cells", T.ArrayType(T.StringType())),
-    ]
-)
-
 # Header aliases after normalisation, in priority order per canonical field.
 FIELD_ALIASES = {
     "ticker": ["ticker", "symbol", "stockticker"],

@@ -34,18 +34,20 @@ def decoded_text(content: Column) -> Column:
     return F.regexp_replace(F.make_valid_utf8(content.cast("string")), r"^\uFEFF", "")
 
 
-def is_header_line(line: Column) -> Column:
+def is_header_line(line: Column, words: Column) -> Column:
     flat = F.regexp_replace(F.lower(line), "['\"]", "")
-    cond = None
-    for token in HEADER_TOKENS:
-        c = flat.contains(token)
-        cond = c if cond is None else cond & c
-    return cond
+    return F.forall(words, lambda word: flat.contains(word))
 
 
-def header_line_index(lines: Column) -> Column:
-    """0-based index of the first physical line that looks like a holdings header, else 0."""
-    first = F.array_position(F.transform(lines, is_header_line), True)
+def header_line_index(lines: Column, words: Column | None = None) -> Column:
+    """0-based index of the first physical line that holds all ``words`` in any case, else 0.
+
+    Without words, it is the one that looks like a holdings header.
+    """
+    usual = F.array(*[F.lit(t) for t in HEADER_TOKENS])
+    if words is not None:
+        usual = F.when(F.size(words) > 0, F.transform(words, F.lower)).otherwise(usual)
+    first = F.array_position(F.transform(lines, lambda line: is_header_line(line, usual)), True)
     return F.greatest(first - 1, F.lit(0)).cast("int")
 
 
@@ -68,38 +70,42 @@ def csv_records(text: Column) -> Column:
     return F.filter(records, lambda r: r != "")
 
 
-def scan_csv(files: DataFrame, detect_preamble: bool) -> DataFrame:
-    """Header and cell arrays of every CSV file in ``files`` (``file_id, content``).
+def parse_csv(files: DataFrame, detect_preamble: bool, header_words: str | None = None) -> DataFrame:
+    """Every CSV file with a record, on one row: its columns other than ``content``, with
+    ``header_line``, ``header``, its later ``records`` and ``record_count``, their number.
 
     With ``detect_preamble`` the header is the first physical line containing 'ticker',
     'name' and 'market' (ignoring case and quotes), else line 0, and earlier lines are
-    ignored; otherwise the first record is the header. Columns ``file_id, header_line,
-    row_no, header, cells``; ``row_no`` counts records after the header from 1.
+    ignored; otherwise the first record is the header. ``header_words`` names a column of other
+    words to look for.
     """
-    text = decoded_text(F.col("content"))
-    lines = F.split(text, "\n")
-    start = header_line_index(F.col("_lines")) if detect_preamble else F.lit(0)
-    staged = files.select("file_id", lines.alias("_lines")).select(
-        "file_id",
-        start.alias("header_line"),
-        F.col("_lines"),
+    others = [c for c in files.columns if c != "content"]
+    words = F.col(header_words) if header_words else None
+    start = header_line_index(F.col("_lines"), words) if detect_preamble else F.lit(0)
+    staged = files.select(*others, F.split(decoded_text(F.col("content")), "\n").alias("_lines")).select(
+        *others, start.alias("header_line"), "_lines"
     )
     body = F.array_join(F.slice(F.col("_lines"), F.col("header_line") + 1, F.size("_lines")), "\n")
-    parsed = staged.select(
-        "file_id",
-        "header_line",
-        F.transform(csv_records(body), split_fields).alias("_records"),
-    ).where(F.size("_records") > 0)
-    rows = parsed.select(
-        "file_id",
-        "header_line",
-        F.col("_records")[0].alias("header"),
-        F.posexplode(F.slice(F.col("_records"), 2, F.size("_records") - 1)).alias("_pos", "cells"),
-    )
-    return rows.select(
-        "file_id",
+    parsed = staged.select(*others, "header_line", csv_records(body).alias("_records")).where(F.size("_records") > 0)
+    later = F.slice(F.col("_records"), 2, F.greatest(F.size("_records") - 1, F.lit(0)))
+    return parsed.select(
+        *others,
         "header_line",
-        (F.col("_pos") + 1).cast("long").alias("row_no"),
-        "header",
-        "cells",
+        split_fields(F.col("_records")[0]).alias("header"),
+        F.transform(later, split_fields).alias("records"),
+        (F.size("_records") - 1).alias("record_count"),
     )
+
+
+def record_rows(parsed: DataFrame) -> DataFrame:
+    """One row for each later record, in ``cells``, with ``row_no`` counting from 1."""
+    others = [c for c in parsed.columns if c not in ("records", "record_count")]
+    rows = parsed.select(*others, F.posexplode("records").alias("_pos", "cells"))
+    return rows.withColumn("row_no", (F.col("_pos") + 1).cast("long")).drop("_pos")
+
+
+def scan_csv(files: DataFrame, detect_preamble: bool) -> DataFrame:
+    """Header and cell arrays of every CSV file in ``files`` (``file_id, content``), as
+    ``file_id, header_line, row_no, header, cells``."""
+    rows = record_rows(parse_csv(files.select("file_id", "content"), detect_preamble))
+    return rows.select("file_id", "header_line", "row_no", "header", "cells")
