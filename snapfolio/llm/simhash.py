@@ -2,8 +2,8 @@
 
 Two 64-bit fingerprints that differ in few bits are cut into so few segments that one of them
 differs by one bit at most. Each segment is indexed once for each of its bits, with that bit
-left out; the two then share an index key, whatever bit it is. Fingerprints that share a key
-are compared in full.
+left out; the two then share an index key, whatever bit it is. A part of the other bits makes the
+keys so long that few fingerprints share one by chance. Those that share a key are compared in full.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from snapfolio.session import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BITS = 64
-#: Fingerprints under one key are compared pair by pair up to this number. Fuller keys take
-#: the way of :func:`_links_by_middle`, whose work grows in proportion to them.
+#: Fingerprints under one key are compared pair by pair up to this number. Only crowds of near
+#: copies fill a key further; they take the way of :func:`_links_by_middle`, whose work grows in
+#: proportion to them.
 FULL_KEY = 64
 _SEED = 42
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -57,18 +58,35 @@ def fingerprints(text: Column, shingle: int = 5) -> Column:
     return simhash(text)
 
 
+def key_masks(max_bits: int) -> list[int]:
+    """Bits to compare, so that any two fingerprints at most ``max_bits`` apart agree under a mask.
+
+    There are so few segments that one of them is equal, or two differ in a single bit each. An
+    equal segment comes with one of ``max_bits + 1`` parts of all other bits, since one of them is
+    equal too. A segment that differs in one bit comes without that bit, once for each, and with
+    one half of another such segment. All masks keep about half the bits, so that unrelated
+    fingerprints hardly ever agree.
+    """
+    count = (max_bits + 3) // 2
+    cuts = [BITS * i // count for i in range(count + 1)]
+    segments = [list(range(low, high)) for low, high in zip(cuts, cuts[1:])]
+    kept = []
+    for segment in segments:
+        others = [bit for bit in range(BITS) if bit not in segment]
+        parts = [others[i :: max_bits + 1] for i in range(max_bits + 1)] if others else [[]]
+        kept += [segment + part for part in parts]
+    for i, segment in enumerate(segments):
+        for other in segments[i + 1 :]:
+            for half in (other[::2], other[1::2]):
+                kept += [[b for b in segment if b != bit] + half for bit in segment]
+    return [sum(1 << bit for bit in bits) for bits in kept]
+
+
 def _variants(prints: DataFrame, max_bits: int) -> DataFrame:
-    """``a`` under each of its keys: a bit left out, and the other bits of that bit's segment."""
-    segments = max_bits // 2 + 1
-    cuts = [BITS * i // segments for i in range(segments + 1)]
-    keys = []
-    for low, high in zip(cuts, cuts[1:]):
-        segment = (1 << high) - (1 << low)
-        for bit in range(low, high):
-            kept = segment & ~(1 << bit)
-            signed = kept - (1 << BITS) if kept >> (BITS - 1) else kept
-            keys.append(F.struct(F.lit(bit).alias("bit"), F.col("a").bitwiseAND(F.lit(signed).cast("long")).alias("rest")))
-    return prints.select("a", F.inline(F.array(*keys)))
+    """``a`` under each of its keys, which hash a mask and what ``a`` has there."""
+    masks = np.array(key_masks(max_bits), np.uint64).view(np.int64)
+    rows = prints.select("a", F.posexplode(F.lit(masks)).alias("no", "mask"))
+    return rows.select("a", F.xxhash64("no", F.col("a").bitwiseAND(F.col("mask"))).alias("key"))
 
 
 def _links_by_middle(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -102,12 +120,12 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     that are all near each other gets some of its edges only.
     """
     variants = _variants(prints, max_bits)
-    sizes = variants.groupBy("bit", "rest").agg(F.count("*").alias("n")).where("n > 1")
-    shared = materialize(variants.join(sizes, ["bit", "rest"]))
+    sizes = variants.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(variants.join(sizes, "key"))
     few = shared.where(F.col("n") <= FULL_KEY).drop("n")
     other = few.withColumnRenamed("a", "b")
     near = (F.col("a") > F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    pairs = few.join(other, ["bit", "rest"]).where(near).select("a", "b").distinct()
+    pairs = few.join(other, "key").where(near).select("a", "b").distinct()
     crowded = shared.where(F.col("n") > FULL_KEY).select("a").distinct()
     return pairs.union(_links_by_middle(crowded, max_bits))
 
