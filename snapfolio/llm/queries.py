@@ -20,7 +20,7 @@ from snapfolio.llm.search import search
 from snapfolio.llm.simhash import fingerprints, group_fingerprints
 from snapfolio.llm.text import present, word_count
 from snapfolio.llm.token_counts import token_count
-from snapfolio.llm.toxicity import fit_chain, predict_chain
+from snapfolio.llm.toxicity import fit_chain, labelled_sample, predict_chain
 
 #: Sources in code point order weigh these in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -44,7 +44,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of low quality and then of toxicity for every document, learned from the labels."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    chain = fit_chain(docs.join(labels, "doc_id"), ["low_quality", "toxic"])
+    chain = fit_chain(labelled_sample(docs, labels), ["low_quality", "toxic"])
     scored = docs.select("doc_id", predict_chain(chain, F.col("text")).alias("p"))
     low, toxic = F.get("p", F.lit(0)), F.get("p", F.lit(1))
     return scored.select("doc_id", low.alias("p_low_quality"), toxic.alias("p_toxic"), (toxic >= TOXIC_FROM).alias("toxic"))

@@ -82,14 +82,29 @@ def _probability(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
+    """The texts of about ``most_rows`` labelled documents, with the columns of ``labels``.
+
+    ``labels`` has one row for each ``doc_id``. The sample is drawn from it by a hash of the id before it
+    meets the documents, so it is small enough to be sent to all of them and no text is
+    shuffled that it does not hold.
+    """
+    labels = labels.dropna().dropDuplicates(["doc_id"])
+    share = min(1.0, most_rows / max(labels.count(), 1))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+
+
 def fit_chain(
     labelled: DataFrame, categories: Sequence[str], most_rows: int = 20_000, most_features: int = 250, folds: int = 3
 ) -> list[Link]:
     """Learn the chain from rows of ``text`` and one 0/1 column for each category, in that order.
 
     Rows with a missing text or label are ignored, and equal rows count once. About ``most_rows``
-    different rows, spread by a hash of the text, are fitted on the driver as hashed features, so neither memory nor time there
-    grows with the table.
+    different rows, spread by a hash of the text, are fitted on the driver as hashed features, so
+    neither memory nor time there grows with the table. Each category's model sees the
+    ``most_features`` features that go most with it and knows no others; with more of them it
+    knows rarer words, and fitting takes longer.
     """
     usable = labelled.select("text", *[F.col(c).cast("int").alias(f"y{i}") for i, c in enumerate(categories)])
     for column in usable.columns:
