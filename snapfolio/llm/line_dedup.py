@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfolio.llm.text import present
+from snapfolio.session import materialize
 
 WINDOW = 3
+#: The table of repeated hashes has at most this power of two of 64-bit numbers.
+WORD_BITS = 19
 _LINE_END = r"(?<=\n|[.!?,;:] )"
 
 
@@ -60,6 +63,20 @@ def _without(text: Column, runs: Column, min_chars: int) -> Column:
     return F.get(F.transform(F.array(F.split(text, _LINE_END)), cut), F.lit(0))
 
 
+def _maybe_repeated(windows: DataFrame) -> DataFrame:
+    """``windows`` without almost all of those whose hash occurs once.
+
+    Only hashes are shuffled to count them. The repeated ones set bits in a table of fixed size, which
+    every task can hold; a window whose bit is not set is surely no repeat.
+    """
+    word = F.col("window").bitwiseAND(F.lit((1 << WORD_BITS) - 1))
+    bit = F.expr(f"shiftleft(1L, cast(shiftright(window, {WORD_BITS}) & 63 as int))")
+    repeats = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
+    table = repeats.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    found = windows.withColumn("word", word).join(F.broadcast(table), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return found.drop("word", "bits")
+
+
 def first_passages(docs: DataFrame, min_chars: int = 80) -> DataFrame:
     """Every row of ``docs`` with each passage of three or more lines only where it occurs first.
 
@@ -73,11 +90,12 @@ def first_passages(docs: DataFrame, min_chars: int = 80) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("row")).withColumn("version", F.xxhash64("row.text"))
     lines = F.transform(F.split(present("row.text"), _LINE_END), lambda x: F.xxhash64(F.btrim(x, F.lit(" \r\n"))))
-    windows = (
+    windows = _maybe_repeated(
         rows.select(F.col("row.doc_id").alias("doc_id"), "version", lines.alias("lines"))
         .select("doc_id", "version", F.inline(_windows(F.col("lines"))))
         .select("window", "witness", F.struct("doc_id", "version", "pos").alias("at"))
     )
+    windows = materialize(windows)
     repeated = (
         windows.groupBy("window")
         .agg(F.min(F.struct("at", "witness")).alias("first"), F.count("*").alias("copies"))

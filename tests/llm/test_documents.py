@@ -89,6 +89,33 @@ def test_passages_inside_running_text_go_too(spark):
     assert len(got[2].split()) < 30 and got[2].endswith(prose(4, 9))
 
 
+def test_removed_lines_equal_a_plain_search(spark):
+    """Windows of whole tables of lines, some shared, against a dictionary of windows."""
+    rng = random.Random(12)
+    stock = [prose(100 + i, rng.randint(1, 9)) + rng.choice([". ", ", ", "\n"]) for i in range(60)]
+    texts = [(1000 + i, "".join(stock[(start + k) % 60] for k in range(rng.randint(0, 12)))) for i, start in enumerate(rng.choices(range(60), k=40))]
+    texts += ODD + [(2000, texts[3][1] * 2000), (2001, None)]
+    seen, want = set(), {}
+    for _, doc_id, text in sorted({(t[0] is not None, t[0] or 0, t[1] or "") for t in texts}):
+        lines = re.split(r"(?<=\n)|(?<=[.!?,;:] )", text)
+        keys = [tuple(line.strip(" \r\n") for line in lines[p : p + 3]) for p in range(len(lines) - 2)]
+        covered = set()
+        for p, key in enumerate(keys):
+            covered |= {p, p + 1, p + 2} if key in seen else set()
+            seen.add(key)
+        kept, run = [], []
+        for p in range(len(lines) + 1):
+            if p in covered:
+                run.append(lines[p])
+                continue
+            kept += run if len("".join(run)) < 80 else []
+            run = []
+            kept += lines[p : p + 1]
+        want[doc_id] = "".join(kept)
+    got = {r.row.doc_id or 0: r.text or "" for r in first_passages(table(spark, texts).repartition(6)).collect()}
+    assert got == want
+
+
 def test_passages_of_short_lines_go_whole(spark):
     verse = "".join(f"{prose(100 + i, 2)},\n" for i in range(12))
     mixed = "".join(f"{prose(200 + i, 1 if 3 < i < 9 else 12)}.\n" for i in range(13))
@@ -218,6 +245,15 @@ def test_fingerprint_links_connect_what_all_pairs_connect(spark, monkeypatch, ma
     assert {r.node: r.root for r in got} == {n: r for n, r in want.items() if n != r}
 
 
+@pytest.mark.parametrize("max_bits", range(6))
+def test_some_mask_leaves_out_all_bits_that_differ(max_bits):
+    masks, rng = simhash.key_masks(max_bits), random.Random(max_bits)
+    for _ in range(3000):
+        differ = sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, max_bits)))
+        assert any(not differ & mask for mask in masks)
+    assert min(mask.bit_count() for mask in masks) >= 23
+
+
 def test_near_groups_of_documents(spark):
     text = prose(1, 400)
     rows = ODD + [(30, text), (31, text.upper()), (32, text.replace(" ", "\n")), (33, text + " more"), (34, prose(2, 400))]
