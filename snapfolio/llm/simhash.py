@@ -82,11 +82,26 @@ def key_masks(max_bits: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for bits in kept]
 
 
+def _masks(max_bits: int) -> Column:
+    return F.lit(np.array(key_masks(max_bits), np.uint64).view(np.int64))
+
+
+def _key(number: Column, mask: Column) -> Column:
+    """The key of fingerprint ``a`` for a mask: a hash of its number and of what ``a`` has there."""
+    return F.xxhash64(number, F.col("a").bitwiseAND(mask))
+
+
 def _variants(prints: DataFrame, max_bits: int) -> DataFrame:
-    """``a`` under each of its keys, which hash a mask and what ``a`` has there."""
-    masks = np.array(key_masks(max_bits), np.uint64).view(np.int64)
-    rows = prints.select("a", F.posexplode(F.lit(masks)).alias("no", "mask"))
-    return rows.select("a", F.xxhash64("no", F.col("a").bitwiseAND(F.col("mask"))).alias("key"))
+    """``a`` under each of its keys."""
+    rows = prints.select("a", F.posexplode(_masks(max_bits)).alias("number", "mask"))
+    return rows.select("a", _key(F.col("number"), F.col("mask")).alias("key"))
+
+
+def _under_first_key(max_bits: int) -> Column:
+    """Whether ``key`` is the first that ``a`` and ``b`` share, so that each link is found once."""
+    differ, masks = F.col("a").bitwiseXOR(F.col("b")), _masks(max_bits)
+    first = (F.array_position(F.transform(masks, lambda mask: differ.bitwiseAND(mask) == 0), True) - 1).cast("int")
+    return F.col("key") == _key(first, F.get(masks, first))
 
 
 def _links_by_middle(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -125,7 +140,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     few = shared.where(F.col("n") <= FULL_KEY).drop("n")
     other = few.withColumnRenamed("a", "b")
     near = (F.col("a") > F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    pairs = few.join(other, "key").where(near).select("a", "b").distinct()
+    pairs = few.join(other, "key").where(near & _under_first_key(max_bits)).select("a", "b")
     crowded = shared.where(F.col("n") > FULL_KEY).select("a").distinct()
     return pairs.union(_links_by_middle(crowded, max_bits))
 
