@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfolio.llm.membership import bit_table, with_possible
 from snapfolio.llm.text import present
 from snapfolio.session import materialize
 
 WINDOW = 3
-#: The table of repeated hashes has at most this power of two of 64-bit numbers.
-WORD_BITS = 19
 _LINE_END = r"(?<=\n|[.!?,;:] )"
 
 
@@ -64,17 +63,10 @@ def _without(text: Column, runs: Column, min_chars: int) -> Column:
 
 
 def _maybe_repeated(windows: DataFrame) -> DataFrame:
-    """``windows`` without almost all of those whose hash occurs once.
-
-    Only hashes are shuffled to count them. The repeated ones set bits in a table of fixed size, which
-    every task can hold; a window whose bit is not set is surely no repeat.
-    """
-    word = F.col("window").bitwiseAND(F.lit((1 << WORD_BITS) - 1))
-    bit = F.expr(f"shiftleft(1L, cast(shiftright(window, {WORD_BITS}) & 63 as int))")
+    """``windows`` without almost all of those whose hash occurs once. Only hashes are shuffled to
+    count them."""
     repeats = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
-    table = repeats.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    found = windows.withColumn("word", word).join(F.broadcast(table), "word").where(F.col("bits").bitwiseAND(bit) != 0)
-    return found.drop("word", "bits")
+    return with_possible(windows, "window", bit_table(repeats, "window")).where("possible").drop("possible")
 
 
 def first_passages(docs: DataFrame, min_chars: int = 80) -> DataFrame:

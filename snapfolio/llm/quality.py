@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapfolio.llm.membership import bit_table, with_possible
 from snapfolio.session import materialize
 
 _BLANKS = r"[\s\x1C-\x1F\x85\p{Z}]++"
@@ -112,18 +113,24 @@ def perplexities(docs: DataFrame, model: KneserNey, columns: Sequence[str] | Non
         "key", "word", F.posexplode(F.array("second", F.xxhash64("first", "second"))).alias("pair", "feature")
     )
     common = F.col("n") >= model.places * _COMMON
-    near = F.broadcast(model.weights.where(common).select("feature", "weight"))
+    near = F.broadcast(model.weights.where(common).select("feature", F.col("weight").alias("near")))
     far = model.weights.where(~common).select("feature", "weight")
-    copies = F.count_if((F.col("pair") == 0) & (F.col("word") == ""))  # rows that share a key; each ends once
-    # Most of a text is common and adds up where the text is; only the rest is shuffled.
-    sums = features.join(near, "feature", "left").groupBy("key").agg(F.sum("weight").alias("weight"), F.sum(1 - F.col("pair")).alias("words"), copies.alias("copies"))
-    look = F.when((F.col("pair") == 0) & (F.col("word") != ""), _look(F.col("word")))
+    look = F.when(F.col("near").isNull() & (F.col("pair") == 0) & (F.col("word") != ""), _look(F.col("word")))
     unseen = F.when(F.col("look").isNull(), 0.0).otherwise(F.coalesce("look_weight", F.lit(model.odd_look)))
-    rest = (
-        features.join(near, "feature", "left_anti")
-        .select("key", "feature", look.alias("look"))
+    known = (
+        with_possible(features.join(near, "feature", "left"), "feature", bit_table(far, "feature"))
+        .withColumn("look", look)
         .join(F.broadcast(model.looks), "look", "left")
-        .select("key", "feature", unseen.alias("unseen"))
+        .withColumn("unseen", unseen)
+        .withColumn("far", F.col("near").isNull() & F.col("possible"))
+    )
+    copies = F.count_if((F.col("pair") == 0) & (F.col("word") == ""))  # rows that share a key; each ends once
+    # Most of a text is common or surely new and adds up where the text is; only the rest is shuffled.
+    here = F.when(~F.col("far"), F.coalesce("near", "unseen"))
+    sums = known.groupBy("key").agg(F.sum(here).alias("weight"), F.sum(1 - F.col("pair")).alias("words"), copies.alias("copies"))
+    rest = (
+        known.where("far")
+        .select("key", "feature", "unseen")
         .join(far, "feature", "left")
         .groupBy("key")
         .agg(F.sum(F.coalesce("weight", "unseen")).alias("weight"), F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("copies"))
