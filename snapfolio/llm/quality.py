@@ -74,6 +74,15 @@ def _discounts(of_count: dict[int, int]) -> list[float]:
     return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3)]
 
 
+def _with_word(pairs: DataFrame, words: DataFrame, of: str, value: str, common: Column) -> DataFrame:
+    """``pairs`` with the ``value`` of the word in column ``of``. Common words are few enough to go to
+    every task, so only the pairs of others are shuffled."""
+    known = words.select(F.col("word").alias(of), value, common.alias("common"))
+    near = pairs.join(F.broadcast(known.where("common").drop("common")), of, "left")
+    far = near.where(F.col(value).isNull()).drop(value).join(known.where("not common").drop("common"), of)
+    return near.where(F.col(value).isNotNull()).unionByName(far)
+
+
 def fit_kneser_ney(docs: DataFrame, trusted: DataFrame) -> KneserNey:
     """Train on the documents whose ``doc_id`` is in ``trusted``."""
     ids = trusted.select("doc_id").distinct()
@@ -91,14 +100,12 @@ def fit_kneser_ney(docs: DataFrame, trusted: DataFrame) -> KneserNey:
     size = (totals["follows"] or 0) + 1  # one for a word never seen
 
     saved = F.log1p((F.col("n") - discount) / (F.col("left") * F.col("follows") / size))
-    pairs = (
-        table.join(words.select(F.col("word").alias("first"), "left"), "first")
-        .join(words.select(F.col("word").alias("second"), "follows"), "second")
-        .select(F.xxhash64("first", "second").alias("feature"), saved.alias("weight"), "n")
-    )
+    places = totals["n"] or 0
+    common = F.greatest("n", "follows") >= places * _COMMON
+    pairs = _with_word(_with_word(table, words, "first", "left", common), words, "second", "follows", common)
+    pairs = pairs.select(F.xxhash64("first", "second").alias("feature"), saved.alias("weight"), "n")
     single = words.select(F.col("word").alias("feature"), F.log(F.col("follows") * F.col("left") / F.col("n")).alias("weight"), "n")
 
-    places = totals["n"] or 0
     looks = _places(texts).where("word != ''").groupBy(_look(F.col("word")).alias("look")).agg(F.count("*").alias("n"))
     looks = materialize(looks.where(F.col("n") >= places * _COMMON).select("look", F.log(F.col("n") / places).alias("look_weight")))
     return KneserNey(materialize(single.union(pairs)), looks, math.log(max(1 / (places + 1), _COMMON)), math.log(size), places)
