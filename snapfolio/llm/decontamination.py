@@ -7,6 +7,7 @@ each hit the two are laid side by side and compared word by word.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,10 @@ from snapfolio.session import materialize
 #: wherever they are, and one of the masks still fits between them somewhere.
 MASKS = ("1100111", "111101")
 WINDOW = 15
+#: For passages shorter than that. A fifth of their words may be replaced, and one of these masks
+#: still fits; passages of fewer than five words must be whole.
+SHORT_MASKS = ("111", "11011")
+SHORTEST = 3
 #: Masked hashes of the benchmark that are broadcast at a time; a larger benchmark takes more
 #: passes over the documents.
 SEEDS_A_PASS = 2_000_000
@@ -30,20 +35,20 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.split(plain, " "), lambda w: F.xxhash64(w))
 
 
-def _seeds(texts: DataFrame) -> DataFrame:
-    """Each row of ``texts`` once for every placing of every mask on its ``words``, with the
+def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """Each row of ``texts`` once for every placing of every one of ``masks`` on its ``words``, with the
     position ``at`` and the hash ``seed``.
 
     One row for each position keeps the hashing in generated code. The outer form of the explode
     has no filter on ``words`` put before it, which would hash all words twice.
     """
 
-    def seed(number: int, mask: str) -> Column:
+    def seed(mask: str) -> Column:
         used = [F.get("words", F.col("at") + k) for k, m in enumerate(mask) if m == "1"]
-        return F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(number), *used))
+        return F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(mask), *used))
 
     places = texts.select("*", F.posexplode_outer("words").alias("at", "word")).drop("word")
-    return places.select("*", F.explode(F.array(*[seed(n, m) for n, m in enumerate(MASKS)])).alias("seed")).where("seed is not null")
+    return places.select("*", F.explode(F.array(*[seed(mask) for mask in masks])).alias("seed")).where("seed is not null")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, min_share: float) -> DataFrame:
@@ -51,15 +56,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_share: float) -> DataFrame
     items = benchmark.select("item_id", _word_hashes(present()).alias("passage")).distinct()
     items = materialize(items.withColumn("passage_id", F.xxhash64("passage")))
     passages = items.select("passage_id", "passage").distinct()  # a passage that many items repeat is sought once
-    sought = materialize(
-        _seeds(passages.select("passage_id", F.col("passage").alias("words"))).select(
-            "passage_id", F.size("words").alias("length"), F.col("at").alias("passage_at"), "seed"
-        )
-    )
+    words = passages.select("passage_id", F.col("passage").alias("words"))
+    long, short = words.where(F.size("words") >= WINDOW), words.where(F.size("words").between(SHORTEST, WINDOW - 1))
+    sought = _seeds(long, MASKS).union(_seeds(short, SHORT_MASKS))
+    sought = materialize(sought.select("passage_id", F.size("words").alias("length"), F.col("at").alias("passage_at"), "seed"))
+    masks = MASKS if short.isEmpty() else MASKS + SHORT_MASKS  # those that no passage needs cost time only
     passes = sought.count() // SEEDS_A_PASS + 1
 
     seeds = _seeds(
-        docs.select("doc_id", present().alias("text")).select("doc_id", F.xxhash64("text").alias("version"), _word_hashes(F.col("text")).alias("words"))
+        docs.select("doc_id", present().alias("text")).select("doc_id", F.xxhash64("text").alias("version"), _word_hashes(F.col("text")).alias("words")),
+        masks,
     )
     # Only the part of the passage that lies within the document can agree. A hit takes along
     # the document's words there, so texts are neither shuffled nor read again.
@@ -99,7 +105,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8) ->
     """The benchmark passages that documents hold, from ``doc_id, text`` and ``item_id, text``.
 
     A document holds a passage if ``WINDOW`` neighbouring words of both (all words of a shorter
-    passage, six at least) agree in ``min_share`` of their places. Returns ``doc_id``,
+    passage) agree in ``min_share`` of their places. Passages of fewer than ``SHORTEST`` words are
+    too common to show a leak and aren't sought. Rows that repeat an id and text count once. Returns ``doc_id``,
     ``item_id``, ``start`` (word of the document where the passage would begin), ``words`` laid
     side by side, ``same`` among them and the best window's ``share``; one row for each
     document and passage. Missing texts and passages hold nothing.

@@ -76,7 +76,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "source", word_count(present()).alias("words"))
     plan = plan_mix(docs, F.col("words"), SOURCE_WEIGHTS)
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return plan.select("row.doc_id", "row.source", "size", "source_size", "target", taken, "copies")
+    return plan.select("row.doc_id", "size", "source_size", "target", taken, "copies", "row.source")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -201,6 +201,23 @@ def test_masks_find_any_three_replaced_words():
     assert all(any(p.isdisjoint(changed) for p in placed) for changed in combinations(range(WINDOW), 3))
 
 
+def test_short_passages_are_found_with_a_fifth_of_their_words_replaced(spark):
+    from itertools import combinations
+
+    docs, want, items = [], set(), []
+    for n in range(1, 15):
+        words = prose(300 + n, n).split()
+        items.append((n, " ".join(words)))
+        for changed in combinations(range(n), n // 5):
+            doc_id = 1000 * n + len(docs)
+            docs.append((doc_id, f"{prose(7, 9)} {' '.join('other' if i in changed else w for i, w in enumerate(words))} {prose(8, 9)}"))
+            want |= {(doc_id, n)} if n >= 3 else set()
+    docs.append((1, prose(9, 500)))
+    found = find_leaks(table(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want
+    assert find_leaks(table(spark, []), spark.createDataFrame(items, "item_id long, text string")).count() == 0
+
+
 def roots(nodes, linked):
     """The smallest node that each one reaches, by search."""
     root = {}
