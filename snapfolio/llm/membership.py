@@ -9,30 +9,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The table has this many blocks of 64 numbers of 64 bits: 16 MB at most.
-BLOCKS = 1 << 15
+#: The table has this many blocks of 512 numbers of 64 bits: 16 MB at most.
+BLOCKS = 1 << 12
 
 
 def _place(value: str) -> tuple[Column, Column, Column]:
-    """Block, number and bit of a hash."""
+    """Block of a hash, number in the block and bit in the number."""
     h = F.col(value)
     block = h.bitwiseAND(F.lit(BLOCKS - 1))
-    number = F.shiftrightunsigned(h, 15).bitwiseAND(F.lit(63)).cast("int")
-    return block, number, F.expr(f"shiftleft(1L, cast(shiftrightunsigned({value}, 21) & 63 as int))")
+    number = F.shiftrightunsigned(h, 12).bitwiseAND(F.lit(511))
+    return block, number.cast("int"), F.shiftrightunsigned(h, 21).bitwiseAND(F.lit(63)).cast("int")
 
 
 def bit_table(members: DataFrame, value: str) -> DataFrame:
-    """``block`` and ``bits`` for the hashes in the column ``value``."""
+    """``block`` and ``bits`` for the hashes in the column ``value``. Tasks send their bits as bitmaps,
+    which compress to little, not one row for each hash."""
     block, number, bit = _place(value)
-    numbers = members.groupBy(block.alias("block"), number.alias("number")).agg(F.bit_or(bit).alias("bits"))
-    held = numbers.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("number", "bits"))).alias("held"))
-    every = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.coalesce(F.try_element_at("held", i), F.lit(0).cast("long")))
-    return held.select("block", every.alias("bits"))
+    # A bitmap begins with the lowest bit of its first byte, a number's text with its highest byte.
+    position = number * 64 + 56 - F.floor(bit / 8) * 8 + bit % 8
+    maps = members.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(position.cast("long")).alias("map"))
+    number_at = F.transform(F.sequence(F.lit(0), F.lit(511)), lambda i: F.conv(F.hex(F.substring("map", i * 8 + 1, F.lit(8))), 16, -10).cast("long"))
+    return maps.select("block", number_at.alias("bits"))
 
 
 def with_possible(rows: DataFrame, value: str, table: DataFrame) -> DataFrame:
     """``rows`` with ``possible``: false if the hash in ``value`` is surely not in the table."""
     block, number, bit = _place(value)
     joined = rows.withColumn("block", block).join(F.broadcast(table), "block", "left")
-    possible = F.coalesce(F.get("bits", number).bitwiseAND(bit) != 0, F.lit(False))
+    possible = F.coalesce(F.getbit(F.get("bits", number), bit) == 1, F.lit(False))
     return joined.withColumn("possible", possible).drop("block", "bits")

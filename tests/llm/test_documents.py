@@ -20,6 +20,7 @@ from snapfolio.llm.exact_dedup import exact_groups
 from snapfolio.llm.language_id import fit_languages, identify
 from snapfolio.llm.license_scan import scan_licenses
 from snapfolio.llm.line_dedup import dedup_lines, first_passages
+from snapfolio.llm.membership import bit_table, with_possible
 from snapfolio.llm.mixing import mix_sources, plan_mix, source_targets
 from snapfolio.llm.text import present, word_count
 from snapfolio.llm.token_counts import token_count
@@ -89,6 +90,15 @@ def test_passages_inside_running_text_go_too(spark):
     assert len(got[2].split()) < 30 and got[2].endswith(prose(4, 9))
 
 
+def test_bit_table_knows_its_members_and_few_others(spark):
+    hashes = spark.range(200_000).select(F.xxhash64("id").alias("h"), (F.col("id") % 2 == 0).alias("member"))
+    found = with_possible(hashes, "h", bit_table(hashes.where("member"), "h")).groupBy("member", "possible").count().collect()
+    counts = {(r.member, r.possible): r["count"] for r in found}
+    assert counts[True, True] == 100_000 and (True, False) not in counts and counts[False, True] < 300
+    none = with_possible(hashes, "h", bit_table(hashes.limit(0), "h"))
+    assert none.where("possible").isEmpty() and none.count() == 200_000
+
+
 def test_removed_lines_equal_a_plain_search(spark):
     """Windows of whole tables of lines, some shared, against a dictionary of windows."""
     rng = random.Random(12)
