@@ -5,8 +5,8 @@ three words that a document shares with a template have one in common.
 An inverted index from the templates' fingerprints gives the places of a document worth a
 look; there the template is aligned with the text within a narrow band, which allows for
 words that were added, dropped or replaced. Numbers and words that tell versions and variants
-apart must agree. Whole licence texts are too long for that and are found by the three-word
-grams that occur once in them.
+apart must agree. Whole licence texts are aligned in pieces, each where its own fingerprints
+point, so that paragraphs may have been added or dropped between them.
 """
 
 from __future__ import annotations
@@ -56,6 +56,10 @@ for _kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
 TEXTS = {p.stem: p.read_text("utf-8") for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
 _TELLING = {"lesser", "library", "affero", "nc", "nd", "sa"}
 GRAM, WINNOW, BAND = 2, 2, 3
+#: Whole texts are indexed by longer grams and aligned in pieces of so many words.
+TEXT_GRAM, PIECE = 3, 32
+#: A copy with every fifth word replaced still has a larger share of a text's fingerprints.
+_LEAST = 0.1
 #: Templates of so many words share several fingerprints with any text that holds them.
 _LONG = 16
 _WORD = regex.compile(r"[^\W_]+(?:[.][0-9]+)*")
@@ -71,42 +75,19 @@ def telling(words: list[str]) -> list[str]:
     return [w for w in words if w in _TELLING or w[0].isdigit()]
 
 
-def trigrams(words: np.ndarray) -> np.ndarray:
-    """A number for every three neighbouring words, from word numbers under 2 ** 21."""
-    return words[:-2] << 42 | words[1:-1] << 21 | words[2:]
-
-
-def whole_texts(words: np.ndarray, grams: dict[str, tuple[np.ndarray, np.ndarray, int]]) -> Iterator[tuple[str, float, int, int, int]]:
-    """Name, coverage, words found, first and last word of every stretch that shares grams with a
-    text; ``grams`` holds each text's sorted grams, their places and its length."""
-    held = trigrams(words)
-    known = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0) & (words[2:] > 0))
-    for name, (sought, places, length) in grams.items():
-        if 2 * len(known) < len(sought):
-            continue
-        at = np.minimum(np.searchsorted(sought, held[known]), len(sought) - 1)
-        hit = sought[at] == held[known]
-        here, there = known[hit], places[at[hit]]
-        # A jump by a quarter of the text leads to another copy of it, or from a stray gram.
-        for part in np.split(np.arange(len(here)), np.flatnonzero(np.abs(np.diff(here - there)) > length / 4) + 1):
-            if len(part):
-                share = len(np.unique(there[part])) / len(sought)
-                yield name, share, round(share * length), int(here[part[0]]), int(here[part[-1]]) + 2
-
-
-def fingerprints(words: np.ndarray) -> list[tuple[int, int]]:
-    """Position and hash of the winnowed grams of a sequence of word numbers."""
-    n = len(words) - GRAM + 1
+def fingerprints(words: np.ndarray, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the winnowed grams of a sequence of word numbers."""
+    n = len(words) - gram + 1
     if n < 1:
-        return []
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     grams = np.zeros(n, np.uint64)
-    for k in range(GRAM):
+    for k in range(gram):
         grams = grams * np.uint64(0x9E3779B97F4A7C15) + words[k : n + k].astype(np.uint64) + np.uint64(1)
     grams ^= grams >> np.uint64(29)
     width = min(WINNOW, n)
     windows = np.lib.stride_tricks.sliding_window_view(grams, width)
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return list(zip(at.tolist(), grams[at].tolist()))
+    return at, grams[at]
 
 
 def align(template: list[int], words: list[int], start: int, band: int = BAND) -> tuple[int, int, int]:
@@ -126,38 +107,88 @@ def align(template: list[int], words: list[int], start: int, band: int = BAND) -
     return max(above.values(), key=lambda c: (c[0], c[1] - c[2]), default=none)
 
 
+def align_pieces(template: list[int], words: list[int], there: np.ndarray, shifts: np.ndarray) -> tuple[int, int, int]:
+    """Like :func:`align` for a long template, of which the text holds the fingerprints at ``there``, each
+    ``shifts`` words further on. What counts are the pieces that follow each other in the text too."""
+    shift = int(np.median(shifts))
+    chains: list[tuple[int, int, int]] = []  # the best that ends with each piece: words found, first and last
+    for start in range(0, len(template), PIECE):
+        own = shifts[(there >= start) & (there < start + PIECE)]
+        support = {int(s): int((np.abs(own - s) <= BAND).sum()) for s in np.unique(own)}
+        # A single fingerprint may be a stray; two that agree tell where the piece is.
+        if max(support.values(), default=0) > 1:
+            shift = max(support, key=lambda s: (support[s], -abs(s - shift)))
+        n, first, last = align(template[start : start + PIECE], words, start + shift)
+        if not n:
+            continue
+        best = (n, first, last)
+        for found, begin, end in chains:
+            twice = max(0, end - first + 1)  # neighbours may both claim a word at their border
+            if end < last and twice <= BAND:
+                best = max(best, (found + n - twice, begin, last))
+        chains.append(best)
+    return max(chains, default=(0, -1, -1))
+
+
+class TextIndex:
+    """An inverted index from the fingerprints of whole texts, as word numbers, to their places."""
+
+    def __init__(self, texts: Mapping[str, list[int]]):
+        self.names, self.texts = list(texts), list(texts.values())
+        prints = [fingerprints(np.array(t, np.int64), TEXT_GRAM) for t in self.texts]
+        self.sizes = np.array([len(at) for at, _ in prints])
+        grams = np.concatenate([g for _, g in prints])
+        order = np.argsort(grams, kind="stable")
+        self.grams = grams[order]
+        self.places = np.concatenate([at for at, _ in prints])[order]
+        self.owners = np.repeat(np.arange(len(prints)), self.sizes)[order]
+
+    def copies(self, words: list[int]) -> Iterator[tuple[str, float, int, int, int]]:
+        """Name, coverage, words found, first and last word of each stretch that may be a copy of a text."""
+        at, held = fingerprints(np.array(words, np.int64), TEXT_GRAM)
+        low = np.searchsorted(self.grams, held)
+        times = np.searchsorted(self.grams, held, "right") - low
+        entry = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+        owners, places, here = self.owners[entry], self.places[entry], np.repeat(at, times)
+        for number in np.flatnonzero(np.bincount(owners, minlength=len(self.sizes)) > _LEAST * self.sizes):
+            text, there = self.texts[number], places[owners == number]
+            shifts = here[owners == number] - there
+            # The fingerprints of one copy are shifted alike, those of the next by a text's length more.
+            group = shifts // (len(text) // 4 + 1)
+            sizes = dict(zip(*(x.tolist() for x in np.unique(group, return_counts=True))))
+            for g, size in sizes.items():
+                before, after = sizes.get(g - 1, 0), sizes.get(g + 1, 0)
+                if before < size >= after and before + size + after > _LEAST * self.sizes[number]:
+                    near = np.abs(group - g) <= 1
+                    n, first, last = align_pieces(text, words, there[near], shifts[near])
+                    yield self.names[number], n / len(text), n, first, last
+
+
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
     """The templates that documents hold: ``doc_id``, ``license``, ``coverage``, ``first_word``, ``last_word``.
 
-    ``coverage`` is the share of a template's words found in order, or of a whole text's grams,
-    ``min_coverage`` at least.
+    ``coverage`` is the share of a template's words found in order, ``min_coverage`` at least.
     Where templates overlap in the text, the one with the most words found stays, then the one
-    with the larger coverage. One row for each place; missing and empty texts hold none.
+    with the larger coverage. One row for each place; missing and empty texts hold none. Texts are read to their end, however
+    long, and rows that repeat an id are scanned one by one.
     """
     vocabulary: dict[str, int] = {}
     numbered = {
         name: [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)] for name, text in sorted(templates.items())
     }
     tells = {name: telling(words_of(text)) for name, text in templates.items()}
-    grams = {}
-    for name, text in TEXTS.items():
-        ids = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)], np.int64)
-        each, places_of, n = np.unique(trigrams(ids), return_index=True, return_counts=True)
-        grams[name] = each[n == 1], places_of[n == 1], len(ids)
+    texts = TextIndex({name: [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)] for name, text in TEXTS.items()})
     index: dict[int, list[tuple[str, int]]] = {}
     for name, template in numbered.items():
-        for at, gram in fingerprints(np.array(template, np.int64)):
+        for at, gram in zip(*(x.tolist() for x in fingerprints(np.array(template, np.int64)))):
             index.setdefault(gram, []).append((name, at))
 
     def places(text: str | None) -> list[tuple[str, float, int, int]]:
         plain = words_of(text)
         words = [vocabulary.get(w, 0) for w in plain]
-        starts = Counter((name, at - k) for at, gram in fingerprints(np.array(words, np.int64)) if gram in index for name, k in index[gram])
-        found = []
-        if len(words) > 2:
-            for name, share, n, first, last in whole_texts(np.array(words, np.int64), grams):
-                if share >= min_coverage:
-                    found.append((-n, -share, first, last, name))
+        grams = zip(*(x.tolist() for x in fingerprints(np.array(words, np.int64))))
+        starts = Counter((name, at - k) for at, gram in grams if gram in index for name, k in index[gram])
+        found = [(-n, -share, first, last, name) for name, share, n, first, last in texts.copies(words) if share >= min_coverage]
         for name, start in starts:
             if len(numbered[name]) >= _LONG and sum(starts.get((name, start + k), 0) for k in range(-2 * BAND, 2 * BAND + 1)) < 2:
                 continue

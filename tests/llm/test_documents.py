@@ -452,6 +452,43 @@ def test_headers_variants_and_whole_licenses_are_told_apart(spark):
     assert max(got[4])[0] > 900  # the whole text, not a sentence of it
 
 
+def common_words(a: list[str], b: list[str]) -> int:
+    """Length of the longest common subsequence, by the full table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before, row = row, [0]
+        for j, y in enumerate(b):
+            row.append(before[j] + 1 if x == y else max(before[j + 1], row[j]))
+    return row[-1]
+
+
+def test_edited_whole_licenses_are_found_by_alignment(spark):
+    words = {name: license_scan.words_of(text) for name, text in license_scan.TEXTS.items()}
+
+    def edited(name: str, every: int) -> list[str]:  # never the first word or the last
+        return [f"edit{'x' * (i % 7)}" if i % every == every // 2 and i + 1 < len(words[name]) else w for i, w in enumerate(words[name])]
+
+    around = prose(1, 20).split(), prose(2, 20).split()
+    mit, gpl, isc = edited("MIT", 6), edited("GPL-3.0", 10), edited("ISC", 8)
+    added = [*words["Apache-2.0"][:700], *prose(3, 90).split(), *words["Apache-2.0"][760:]]  # one paragraph for another
+    twice = [*words["MIT"], *around[0], *words["MIT"]]
+    far = [*prose(4, 30_000).split(), *isc]
+    cases = [("MIT", mit), ("GPL-3.0", gpl), ("Apache-2.0", added), ("MIT", twice), ("ISC", far)]
+    rows = [(i, " ".join([*around[0], *text, *around[1]])) for i, (_, text) in enumerate(cases)]
+    got = defaultdict(list)
+    for r in scan_licenses(table(spark, rows)).collect():
+        got[r.doc_id].append((r.license, r.first_word, r.last_word, r.coverage))
+    n = len(words["MIT"])
+    assert [g[:3] for g in got[0]] == [("MIT", 20, 19 + n)]
+    assert [g[:3] for g in got[1]] == [("GPL-3.0", 20, 19 + len(gpl))]
+    assert [g[:3] for g in got[2]] == [("Apache-2.0", 20, 19 + len(added))]
+    assert sorted(g[:3] for g in got[3]) == [("MIT", 20, 19 + n), ("MIT", 40 + n, 39 + 2 * n)]
+    assert [g[:3] for g in got[4]] == [("ISC", 30_020, 19 + len(far))]
+    for (name, text), i in ((cases[0], 0), (cases[2], 2)):
+        whole = common_words(words[name], text) / len(words[name])
+        assert whole - 0.02 <= got[i][0][3] <= whole
+
+
 def test_operators_take_an_empty_table(spark):
     none = table(spark, [])
     assert exact_groups(none).count() == first_passages(none).count() == scan_licenses(none).count() == 0
