@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapfolio.operators import attribution
+from snapfolio.operators import attribution, ownership
 from snapfolio.plans.snapshot_reports import HISTORY_DIFF_SQL
 from snapfolio.sources.tables import read_table
 
@@ -32,6 +32,11 @@ def fund_overlap(spark: SparkSession, root: str) -> DataFrame:
     return attribution.fund_overlap(read_table(spark, root, "holdings"), read_table(spark, root, "fund_registry"))
 
 
+def ownership_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who owns each security at each month end, and how many funds bought or sold it."""
+    return ownership.ownership_history(read_table(spark, root, "holdings"), read_table(spark, root, "fund_registry"))
+
+
 # --- the same results in DuckDB SQL ---------------------------------------------------
 
 AUM_CHANGE_BREAKDOWN_SQL = """
@@ -76,3 +81,31 @@ w AS (SELECT fund, date, ticker, SUM(weight) AS weight FROM rows GROUP BY ALL HA
 SELECT a.fund AS fund_a, b.fund AS fund_b, a.date AS date_a, b.date AS date_b, COUNT(*) AS common_count,
        SUM(LEAST(a.weight, b.weight)) AS overlap_weight
 FROM w a JOIN w b ON a.ticker = b.ticker AND a.fund < b.fund GROUP BY ALL"""
+
+OWNERSHIP_HISTORY_SQL = """
+WITH months AS (
+  SELECT month_end, LAG(month_end) OVER (ORDER BY month_end) AS before FROM (SELECT DISTINCT last_day(date) AS month_end FROM holdings)),
+counting AS (
+  SELECT h.fund, month_end, before, MAX(h.date) AS date
+  FROM months JOIN (SELECT DISTINCT fund, date FROM holdings) h ON h.date <= month_end
+  LEFT JOIN fund_registry r ON r.fund_code = h.fund
+  WHERE r.delisted_on IS NULL OR r.delisted_on > month_end GROUP BY ALL),
+held AS (
+  SELECT fund, date, ticker, SUM(shares) AS s, SUM(market_value) AS v
+  FROM (SELECT DISTINCT h.* FROM holdings h LEFT JOIN fund_registry r ON r.fund_code = h.fund
+        WHERE NOT contains(lower(h.ticker), 'cash') AND NOT contains(lower(h.name), 'cash')
+          AND upper(h.ticker) IS DISTINCT FROM upper(r.sweep_ticker))
+  GROUP BY ALL HAVING SUM(shares) <> 0),
+owned AS (SELECT month_end, fund, ticker, s, v FROM counting JOIN held USING (fund, date)),
+listed AS (
+  SELECT month_end, fund, ticker FROM owned
+  UNION SELECT months.month_end, fund, ticker FROM owned JOIN months ON months.before = owned.month_end)
+SELECT l.month_end, l.ticker, COUNT(x.s) AS fund_count, COALESCE(SUM(x.s), 0) AS shares, COALESCE(SUM(x.v), 0) AS market_value,
+       COUNT(*) FILTER (WHERE was.fund IS NOT NULL AND COALESCE(x.s, 0) > COALESCE(y.s, 0)) AS buyers,
+       COUNT(*) FILTER (WHERE was.fund IS NOT NULL AND COALESCE(x.s, 0) < COALESCE(y.s, 0)) AS sellers
+FROM listed l
+LEFT JOIN counting c ON c.fund = l.fund AND c.month_end = l.month_end
+LEFT JOIN counting was ON was.fund = l.fund AND was.month_end = c.before
+LEFT JOIN owned x ON x.fund = l.fund AND x.ticker = l.ticker AND x.month_end = l.month_end
+LEFT JOIN owned y ON y.fund = l.fund AND y.ticker = l.ticker AND y.month_end = was.month_end
+GROUP BY ALL"""

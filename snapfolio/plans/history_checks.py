@@ -1,5 +1,5 @@
-"""Jobs that question the stored history: renamed tickers, splits, gaps, odd totals, and what was
-known when.
+"""Jobs that question the stored history: renamed tickers, splits, gaps, odd totals, what was
+known when, and where sources disagree.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL; the tests compare both.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapfolio.operators import continuity, expectations, publications
+from snapfolio.operators import continuity, expectations, publications, reconciliation
 from snapfolio.sources.tables import read_table
 
 
@@ -39,6 +39,12 @@ def holdings_as_known(spark: SparkSession, root: str) -> DataFrame:
     return publications.holdings_as_known(*tables)
 
 
+def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Where the stored holdings, the feed and the uploaded files disagree about a snapshot."""
+    tables = [read_table(spark, root, t) for t in ("holdings", "feed_positions", "landed_files", "fund_registry")]
+    return reconciliation.source_reconciliation(*tables)
+
+
 # --- the same results in DuckDB SQL ---------------------------------------------------
 
 SHARE_SPLITS_SQL = """

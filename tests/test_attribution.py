@@ -7,15 +7,16 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from snapfolio.operators import attribution
+from snapfolio.operators import attribution, ownership
 from snapfolio.plans import attribution_reports as q
-from snapfolio.schema import HOLDINGS
+from snapfolio.schema import FUND_REGISTRY, HOLDINGS
 from tests.oracle import assert_matches_sql
 
 CASES = [
     ("position_entries", q.POSITION_ENTRIES_SQL),
     ("weight_drift", q.WEIGHT_DRIFT_SQL),
     ("fund_overlap", q.FUND_OVERLAP_SQL),
+    ("ownership_history", q.OWNERSHIP_HISTORY_SQL),
 ]
 
 
@@ -78,3 +79,22 @@ def test_drift_must_exceed_the_threshold_without_a_trade(spark):
         ("F", 2, "TRADED", 1.0, 1.0, 5.2), ("F", 3, "TRADED", 2.0, 1.0, 9.0),
     ]
     assert [(r.ticker, r.weight_delta) for r in attribution.weight_drift(_holdings(spark, rows)).collect()] == [("MOVED", -0.2)]
+
+
+def test_owners_carry_over_until_delisted(spark):
+    # Made-up positions: fund, month and day, ticker, shares; each share is worth 2.
+    rows = [
+        ("F", (1, 10), "A", 9.0), ("F", (1, 20), "A", 5.0), ("F", (1, 20), "CASH", 1.0), ("F", (4, 2), "A", 7.0), ("F", (4, 2), "B", 1.0),
+        ("G", (1, 31), "A", 3.0), ("G", (1, 31), "NIL", 0.0), ("G", (2, 5), "B", 4.0),  # nobody has a snapshot in March
+        ("OLD", (1, 5), "C", 1.0), ("OLD", (1, 5), "A", 1.0),
+    ]
+    full = [(f, dt.date(2024, *day), t, t, s, 2 * s, 1.0) for f, day, t, s in rows]
+    full.append(full[1])  # a repeated row
+    registry = spark.createDataFrame([(1, "OLD", "", "", "", "", None, dt.date(2020, 1, 1), dt.date(2024, 2, 29))], FUND_REGISTRY)
+    got = ownership.ownership_history(spark.createDataFrame(full, HOLDINGS), registry).collect()
+    assert sorted((r.month_end.month, *r[1:]) for r in got) == [
+        (1, "A", 3, 9.0, 18.0, 0, 0), (1, "C", 1, 1.0, 2.0, 0, 0),
+        (2, "A", 1, 5.0, 10.0, 0, 1), (2, "B", 1, 4.0, 8.0, 1, 0), (2, "C", 0, 0.0, 0.0, 0, 0),
+        (4, "A", 1, 7.0, 14.0, 1, 0), (4, "B", 2, 5.0, 10.0, 1, 0),
+    ]
+    assert ownership.ownership_history(spark.createDataFrame([], HOLDINGS), registry).isEmpty()

@@ -10,8 +10,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from snapfolio.operators import continuity, expectations, publications
+from snapfolio.operators import continuity, expectations, publications, reconciliation
 from snapfolio.plans import history_checks as q
+from snapfolio.plans import feed_jobs, landing_jobs
 from snapfolio.schema import FEED_POSITIONS, FUND_REGISTRY, HOLDINGS, LANDED_FILES
 from snapfolio.session import storage_dir
 from snapfolio.sources.tables import read_table
@@ -135,6 +136,50 @@ def test_a_feed_group_beats_a_file_of_the_same_moment(spark):
     assert [(r.shares, (r.known_from - at).days, r.known_to and (r.known_to - at).days) for r in got] == [(1.0, 0, 1), (9.0, 1, 2), (2.0, 2, None)]
 
 
+def test_sources_of_a_snapshot_are_compared_ticker_by_ticker(spark):
+    at = dt.datetime(2024, 1, 5, 9)
+    line = lambda n, ticker, shares: ("feeds/2024/01/05/a.csv", at, n, "01/05/2024", "ZA", ticker, "One", shares, "10000", "1")
+    feed = spark.createDataFrame([line(1, "AA", "10000"), line(2, "BB", "7"), line(3, "CC", "1")], FEED_POSITIONS)
+    text = "Ticker,Name,Shares,Market Value,Weight\nAA,One,{},10000,1\nBB,One,8,10000,1\n"
+    file = lambda i, days, shares: (i, "landing/za/x_2024-01-05.csv", None, at + dt.timedelta(days=days), text.format(shares).encode())
+    files = spark.createDataFrame([file(1, 2, 10001), file(2, 1, 5), file(3, 2, 3)[:4] + (b"Name\nx\n",)], LANDED_FILES)
+    registry = spark.createDataFrame([(1, "ZA", "", "", "", "", None, JAN, None)], FUND_REGISTRY)
+    stored = [("ZA", 4, "AA", "One", 4000, 5000), ("ZA", 4, "AA", "Two", 6002, 5000), ("ZA", 4, "DD", "D", 1, 1), ("ZA", 5, "AA", "One", 1, 1)]
+    got = reconciliation.source_reconciliation(holdings(spark, stored + stored[:1]), feed, files, registry).collect()
+    assert sorted(tuple(r)[2:] for r in got) == [
+        ("feed", "file", 1, 1, 1, 0, 30000.0, 20000.0),
+        ("feed", "stored", 0, 1, 2, 1, 30000.0, 10001.0),  # off by 2 in 10,002
+        ("file", "stored", 1, 0, 1, 1, 20000.0, 10001.0),
+    ]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reconciliation_equals_comparing_the_loads_themselves(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    files = landing_jobs.conform_landed_files(spark, root).join(read_table(spark, root, "landed_files").select("file_id", "landed_at", "path"), "file_id")
+    by_pair = defaultdict(list)
+    for r in files.collect():
+        by_pair[r.fund, r.date].append(((r.landed_at, r.path, r.file_id), r))
+    sources = {"file": [r for rows in by_pair.values() for key, r in rows if key == max(k for k, _ in rows)]}
+    sources["feed"] = feed_jobs.feed_snapshots(spark, root).collect()
+    sources["stored"] = read_table(spark, root, "holdings").distinct().collect()
+    sums = defaultdict(lambda: defaultdict(lambda: [0.0, 0.0]))
+    for source, rows in sources.items():
+        for r in rows:
+            total = sums[r.fund, r.date, source][r.ticker]
+            total[:] = total[0] + r.shares, total[1] + r.market_value
+    want = []
+    for (fund, date, a), left in sums.items():
+        for b in ("file", "stored"):
+            right = sums.get((fund, date, b))
+            if a < b and right:
+                both = left.keys() & right.keys()
+                same = sum(all(abs(x - y) <= 0.0001 * max(abs(x), abs(y)) for x, y in zip(left[t], right[t])) for t in both)
+                want.append((fund, date, a, b, same, len(both) - same, len(left) - len(both), len(right) - len(both)))
+    got = q.source_reconciliation(spark, root).collect()
+    assert want and sorted(tuple(r)[:8] for r in got) == sorted(want)
+
+
 def test_silences_match_sql_in_any_order_and_after_a_restart(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     assert assert_matches_sql(silence_watch.late_funds(spark, root), root, q.LATE_FUNDS_SQL) > 0
