@@ -184,9 +184,11 @@ def judge_quality(
 
 
 def accepted_documents(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge_quality` accepts. Only their keys are joined back,
-    so texts are shuffled once."""
+    """The rows of ``docs`` that :func:`judge_quality` accepts. Texts stay where they are, unless a bit
+    table of the rejected ones takes them for one of those."""
     judged = judge_quality(docs, trusted, quantile, ["doc_id", "lang"])
-    good = judged.where("accepted").select(F.col("key").alias("good")).distinct().hint("merge")
+    rejected = judged.where("not accepted").select("key").distinct()
     rows = docs.select(F.struct("*").alias("row"), document_key(docs).alias("key"))
-    return rows.join(good, F.col("key") == F.col("good"), "left_semi").select("row.*")
+    marked = with_possible(rows, "key", bit_table(rejected, "key"))
+    rest = marked.where("possible").join(rejected, "key", "left_anti")
+    return marked.where("not possible").select("row.*").union(rest.select("row.*"))
