@@ -396,6 +396,16 @@ def test_quality_rejects_what_trusted_texts_never_look_like(spark):
     assert lone == len(ODD) - 3
 
 
+def test_accepted_documents_are_whole_rows_with_their_repeats(spark):
+    docs = table(spark, ODD + [(i, prose(i % 7, 40)) for i in range(100, 160)])
+    trusted = docs.where("doc_id >= 130").select("doc_id")
+    judged = quality.judge_quality(docs, trusted).where("accepted").select("row.*")
+    kept = quality.accepted_documents(docs, trusted)
+    assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
+    assert kept.exceptAll(judged).isEmpty() and judged.exceptAll(kept).isEmpty()
+    assert quality.accepted_documents(docs.limit(0), trusted).isEmpty()
+
+
 def test_rows_that_repeat_a_document_are_scored_as_one(spark):
     docs = table(spark, [(1, "one two three")] * 9 + [(2, "one two three")])
     got = quality.perplexities(docs, quality.fit_kneser_ney(docs, docs)).collect()
