@@ -272,6 +272,12 @@ def test_fingerprint_links_connect_what_all_pairs_connect(spark, monkeypatch, ma
     assert {r.node: r.root for r in got} == {n: r for n, r in want.items() if n != r}
 
 
+def test_keys_of_few_fingerprints_are_not_sent_to_every_task(spark):
+    prints = spark.createDataFrame([(x,) for x in range(10)], "a long")
+    plan = simhash._under_shared_keys(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 @pytest.mark.parametrize("max_bits", range(6))
 def test_some_mask_leaves_out_all_bits_that_differ(max_bits):
     masks, rng = simhash.key_masks(max_bits), random.Random(max_bits)
