@@ -238,3 +238,10 @@ def test_backfill_job_writes_store_and_report(spark, sf0001):
     first = sorted(tuple(r) for r in merged.collect())
     again = landing_jobs.backfill(spark, sf0001, store_path=store_path, report_path=report_path)
     assert sorted(tuple(r) for r in again.collect()) == first
+
+
+def test_headers_of_files_without_a_record_are_left_out(spark):
+    files = [(1, "landing/ZABC/a.csv", b"\n\r\n"), (2, "landing/ZABC/b.csv", b"Ticker,Name\nA,B\n")]
+    landed = spark.createDataFrame(files, "file_id long, path string, content binary")
+    fields = landing.file_headers(landed).select("file_id", F.posexplode("header").alias("col_no", "header"))
+    assert sorted(fields.collect()) == [(2, 0, "Ticker"), (2, 1, "Name")]
