@@ -21,7 +21,7 @@ from snapfolio.operators import feed as feeds
 from snapfolio.schema import FEED_POSITIONS, HOLDINGS, HOLDINGS_COLUMNS
 from snapfolio.session import materialize, shared_folder, storage_dir
 from snapfolio.sources.store import EmptyBatchError, SnapshotStore
-from snapfolio.sources.tables import read_table
+from snapfolio.sources.tables import read_table, stream_table
 
 GROUPS = "fund string, feed_day date, version int, date date, published_at timestamp, good boolean"
 
@@ -113,5 +113,5 @@ def streaming_feed_ingest(spark: SparkSession, root: str, state_dir: str | None
     seed = read_table(spark, root, "holdings")
     store.seed(seed)
     registry = read_table(spark, root, "fund_registry")
-    FeedStream(spark, store, registry, base, seed).run(feed_stream(spark, root))
+    FeedStream(spark, store, registry, base, seed).run(stream_table(spark, root, "feed_positions"))
     return store.read()

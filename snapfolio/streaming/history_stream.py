@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from snapfolio.operators.diff import diff_pairs
 from snapfolio.schema import HOLDINGS, HOLDINGS_COLUMNS
 from snapfolio.session import materialize, shared_folder, storage_dir
+from snapfolio.sources.tables import stream_table
 
 RESULT = T.StructType(
     [
@@ -124,5 +125,5 @@ def holdings_stream(spark: SparkSession, folder: str, pattern: str = "holdings.p
 def streaming_history_diff(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """History diff kept current from the holdings stream of ``root``; returns the result."""
     stream = HistoryDiffStream(spark, state_dir or storage_dir(spark, "history_diff"))
-    stream.run(holdings_stream(spark, root))
+    stream.run(stream_table(spark, root, "holdings"))
     return stream.result()

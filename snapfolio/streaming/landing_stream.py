@@ -18,7 +18,7 @@ from snapfolio.operators.backfill import arrival_order_key, file_outcomes
 from snapfolio.schema import LANDED_FILES
 from snapfolio.session import materialize, shared_folder, storage_dir
 from snapfolio.sources.store import EmptyBatchError, SnapshotStore
-from snapfolio.sources.tables import read_table
+from snapfolio.sources.tables import read_table, stream_table
 
 WINNERS = "fund string, date date, file_id long, landed_at timestamp, path string"
 
@@ -90,5 +90,5 @@ def incremental_ingest(spark: SparkSession, root: str, state_dir: str | None = N
     base = state_dir or storage_dir(spark, "incremental_ingest")
     store = SnapshotStore(spark, f"{base}/holdings")
     store.seed(read_table(spark, root, "holdings"))
-    LandingStream(spark, store, base).run(landed_stream(spark, root))
+    LandingStream(spark, store, base).run(stream_table(spark, root, "landed_files"))
     return store.read()

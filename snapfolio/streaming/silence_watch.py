@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from snapfolio.functions.text import utrim
 from snapfolio.session import materialize, shared_folder, storage_dir
 from snapfolio.sources.landing import holdings_files
-from snapfolio.streaming.landing_stream import landed_stream
+from snapfolio.sources.tables import stream_table
 
 SPELLS = "fund string, begins timestamp, ends timestamp"
 SEVEN_DAYS = dt.timedelta(days=7)
@@ -93,5 +93,5 @@ class SilenceWatch:
 def late_funds(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Every silence of more than seven days in the landing table of ``root``, read as a stream."""
     watch = SilenceWatch(spark, state_dir or storage_dir(spark, "late_funds"))
-    watch.run(landed_stream(spark, root))
+    watch.run(stream_table(spark, root, "landed_files"))
     return watch.alerts()

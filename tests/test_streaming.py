@@ -81,3 +81,12 @@ def test_feed_stream_matches_batch_load(spark, sf001):
     expected = holdings.join(keys, ["fund", "date"], "left_anti").unionByName(batch)
     assert same_rows(store.read(), expected)
     assert store.read().where(F.col("fund") == "ZWIDE").count() > 0
+
+
+def test_a_table_of_many_files_is_streamed_whole(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="snapfolio-stream-")
+    holdings = spark.read.schema(HOLDINGS).parquet(f"{sf0001}/holdings.parquet")
+    holdings.repartition(3).write.parquet(f"{root}/holdings.parquet")
+    batch = diff.history_diff(holdings).select(*history_stream.RESULT_COLUMNS)
+    assert same_rows(history_stream.streaming_history_diff(spark, root), batch)
+    assert same_rows(history_stream.streaming_history_diff(spark, sf0001), batch)
