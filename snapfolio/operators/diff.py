@@ -31,6 +31,8 @@ DIFF_COLUMNS = [
 ]
 
 PAIR_KEYS = ["fund", "start_date", "end_date"]
+#: Parts of a fund's securities that are compared apart when there are many pairs.
+SPREAD = 16
 
 
 def snapshot_dates(holdings: DataFrame) -> DataFrame:
@@ -114,22 +116,11 @@ def position_delta(start, end):
     return F.coalesce(end, F.lit(0.0)) - F.coalesce(start, F.lit(0.0))
 
 
-def diff_pairs(holdings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Diff of every ``(fund, start_date, end_date)`` in ``pairs``, columns :data:`DIFF_COLUMNS`.
-
-    Start and end rows are tagged with their pair, then full-outer-joined on the pair and
-    the exact ticker. A start row marks itself present with ``start_shares``; stored
-    numbers are never null, so a null side means the position is absent there. Dates
-    with no rows make every position added or removed.
-    """
-    start = side_rows(holdings, pairs, "start")
-    end = side_rows(holdings, pairs, "end")
-    joined = start.join(end, PAIR_KEYS + ["ticker"], "full")
-    # A pair whose dates hold no rows on one side still keeps the other side's rows.
+def _compared(joined: DataFrame, *others: str) -> DataFrame:
+    """Columns :data:`DIFF_COLUMNS` of rows that have both sides, after the ``others``."""
     return joined.select(
-        "fund",
-        "start_date",
-        "end_date",
+        *others,
+        *PAIR_KEYS,
         "ticker",
         F.coalesce("end_name", "start_name").alias("name"),
         "start_shares",
@@ -140,12 +131,52 @@ def diff_pairs(holdings: DataFrame, pairs: DataFrame) -> DataFrame:
         "end_weight",
         _status_from_presence().alias("status"),
         position_delta(F.col("start_shares"), F.col("end_shares")).alias("shares_delta"),
-        position_delta(F.col("start_market_value"), F.col("end_market_value")).alias(
-            "market_value_delta"
-        ),
+        position_delta(F.col("start_market_value"), F.col("end_market_value")).alias("market_value_delta"),
     )
 
 
+def diff_pairs(holdings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Diff of every ``(fund, start_date, end_date)`` in ``pairs``, columns :data:`DIFF_COLUMNS`.
+
+    Start and end rows are tagged with their pair, then full-outer-joined on the pair and
+    the exact ticker. A start row marks itself present with ``start_shares``; stored
+    numbers are never null, so a null side means the position is absent there. Dates
+    with no rows make every position added or removed.
+    """
+    start = side_rows(holdings, pairs, "start")
+    end = side_rows(holdings, pairs, "end")
+    joined = start.join(end, PAIR_KEYS + ["ticker"], "full")
+    # A pair whose dates hold no rows on one side still keeps the other side's rows.
+    return _compared(joined)
+
+
+def diff_many_pairs(holdings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of :func:`diff_pairs` for every row of ``pairs``, after its other columns.
+
+    For pairs that use each snapshot many times. Each security's history in a fund is one row, which
+    meets the fund's pairs and looks up both dates. So holdings are shuffled once, and not again for
+    each pair. A fund's securities are spread over ``SPREAD`` parts, and its pairs go to each.
+    """
+    others = [c for c in pairs.columns if c not in PAIR_KEYS]
+    held = F.struct("name", "shares", "market_value", "weight")
+    days = holdings.where("fund is not null and date is not null").groupBy("fund", "ticker", "date").agg(F.collect_list(held).alias("held"))
+    history = days.groupBy("fund", "ticker").agg(F.map_from_entries(F.collect_list(F.struct("date", "held"))).alias("days"))
+    # Positions without a ticker match none on the other date, so each side is looked up alone.
+    sides = F.when(F.col("ticker").isNull(), F.array(F.lit("start"), F.lit("end"))).otherwise(F.array(F.lit("both")))
+    history = history.select("*", F.explode(sides).alias("side"), F.pmod(F.hash("ticker"), F.lit(SPREAD)).alias("part"))
+    spread = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    # The work lies in the rows that the join makes, not in its input, by which Spark would join tasks.
+    tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["fund", "part"]
+    met = history.repartition(tasks, *keys).hint("merge").join(spread.repartition(tasks, *keys), keys)
+    start = F.when(F.col("side") != "end", F.try_element_at("days", F.col("start_date")))
+    end = F.when(F.col("side") != "start", F.try_element_at("days", F.col("end_date")))
+    found = met.select(*others, *PAIR_KEYS, "ticker", start.alias("start"), end.alias("end")).where("start is not null or end is not null")
+    one = found.withColumn("start", F.explode_outer("start")).withColumn("end", F.explode_outer("end"))
+    columns = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("start", "end") for c in ("name", "shares", "market_value", "weight")]
+    return _compared(one.select(*others, *PAIR_KEYS, "ticker", *columns), *others)
+
+
 def _status_from_presence():
     return classify_status(F.col("start_shares"), F.col("end_shares"))
 

@@ -97,9 +97,8 @@ def history_diff(spark: SparkSession, root: str) -> DataFrame:
 def pair_diff(spark: SparkSession, root: str) -> DataFrame:
     """Diff of every scheduled pair of dates, under its pair's id."""
     scheduled = read_table(spark, root, "scheduled_pairs")
-    # Pairs scheduled more than once are compared once.
-    diff = diffs.diff_pairs(_holdings(spark, root), scheduled.select(*diffs.PAIR_KEYS).distinct())
-    return scheduled.join(diff, diffs.PAIR_KEYS).select("pair_id", *diff.columns)
+    dated = scheduled.where("start_date is not null and end_date is not null")
+    return diffs.diff_many_pairs(_holdings(spark, root), dated.select("pair_id", *diffs.PAIR_KEYS))
 
 
 def scan_snapshot(
