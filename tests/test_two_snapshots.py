@@ -165,3 +165,14 @@ def test_repartitioning_changes_no_result(holdings):
     a = diff.snapshot_diff(holdings)
     b = diff.snapshot_diff(holdings.repartition(7, "ticker"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_many_pairs_give_what_each_pair_gives(spark):
+    rows = [("ZABC", day, ticker, "N", n, n, n) for n, (day, ticker) in enumerate([(1, "A"), (1, "A"), (1, None), (2, "A"), (2, None), (2, "B")], 1)]
+    holdings = spark.createDataFrame(rows, "fund string, day int, ticker string, name string, shares int, market_value int, weight int")
+    numbers = {c: F.col(c).cast("double") for c in ("shares", "market_value", "weight")}
+    holdings = holdings.withColumns(numbers | {"date": F.make_date(F.lit(2024), F.lit(1), F.col("day"))})
+    pairs = spark.sql("SELECT 'ZABC' fund, make_date(2024, 1, a) start_date, make_date(2024, 1, b) end_date FROM VALUES (1, 2), (2, 1), (1, 1), (2, 3), (3, 4) AS t(a, b)")
+    want = diff.diff_pairs(holdings, pairs)
+    got = diff.diff_many_pairs(holdings, pairs.withColumn("no", F.lit(7))).where("no = 7").drop("no")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and got.count() == 19
