@@ -56,3 +56,8 @@ def test_snapshot_filters_reach_the_scan(spark, sf0001):
 def test_projection_is_pruned_at_the_scan(spark, sf0001):
     plan = plan_of(snapshot_reports.available_dates(spark, sf0001))
     assert "ReadSchema: struct<fund:string,date:date>" in plan
+
+
+def test_holdings_are_shuffled_once_for_many_pairs(spark, sf0001):
+    plan = plan_of(snapshot_reports.pair_diff(spark, sf0001))
+    assert plan.count("Exchange hashpartitioning(fund") == 2  # holdings and the pairs
