@@ -61,3 +61,7 @@ def test_projection_is_pruned_at_the_scan(spark, sf0001):
 def test_holdings_are_shuffled_once_for_many_pairs(spark, sf0001):
     plan = plan_of(snapshot_reports.pair_diff(spark, sf0001))
     assert plan.count("Exchange hashpartitioning(fund") == 2  # holdings and the pairs
+
+
+def test_snapshot_totals_are_added_up_before_the_shuffle(spark, sf0001):
+    assert "LeftSemi" not in plan_of(dashboard.headline_summary(spark, sf0001))
