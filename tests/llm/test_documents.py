@@ -13,14 +13,14 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from snapfolio.llm import license_scan, quality, simhash, toxicity
+from snapfolio.llm import license_scan, membership, quality, simhash, toxicity
 from snapfolio.llm.components import connected_components
 from snapfolio.llm.decontamination import MASKS, WINDOW, find_leaks, without_leaks
 from snapfolio.llm.exact_dedup import exact_groups
 from snapfolio.llm.language_id import fit_languages, identify
 from snapfolio.llm.license_scan import scan_licenses
 from snapfolio.llm.line_dedup import dedup_lines, first_passages
-from snapfolio.llm.membership import bit_table, with_possible
+from snapfolio.llm.membership import bit_table, rows_among, with_possible
 from snapfolio.llm.mixing import mix_sources, plan_mix, source_targets
 from snapfolio.llm.text import present, word_count
 from snapfolio.llm.token_counts import token_count
@@ -412,6 +412,17 @@ def test_accepted_documents_are_whole_rows_with_their_repeats(spark):
     assert quality.accepted_documents(docs.limit(0), trusted).isEmpty()
 
 
+def test_rows_among_members_are_told_by_tables_that_are_too_small(spark, monkeypatch):
+    monkeypatch.setattr(membership, "BLOCKS", 1)  # so small a table takes many strangers for members
+    rows = spark.range(60_000).select(F.xxhash64("id").alias("h"), "id", F.lit("a long text").alias("text"))
+    rows = rows.union(rows.where("id < 10"))
+    members = rows.where("id % 3 = 0").select("h").distinct()
+    for among, want in ((True, 20_004), (False, 40_006)):
+        got = rows_among(rows, "h", members, among)
+        assert got.columns == rows.columns
+        assert got.count() == want and got.where((F.col("id") % 3 == 0) != among).isEmpty()
+
+
 def test_rows_that_repeat_a_document_are_scored_as_one(spark):
     docs = table(spark, [(1, "one two three")] * 9 + [(2, "one two three")])
     got = quality.perplexities(docs, quality.fit_kneser_ney(docs, docs)).collect()
