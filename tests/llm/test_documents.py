@@ -19,7 +19,7 @@ from snapfolio.llm.decontamination import MASKS, WINDOW, find_leaks, without_lea
 from snapfolio.llm.exact_dedup import exact_groups
 from snapfolio.llm.language_id import fit_languages, identify
 from snapfolio.llm.license_scan import scan_licenses
-from snapfolio.llm.line_dedup import dedup_lines, first_passages
+from snapfolio.llm.line_dedup import _lines, dedup_lines, first_passages
 from snapfolio.llm.membership import bit_table, rows_among, with_possible
 from snapfolio.llm.mixing import mix_sources, plan_mix, source_targets
 from snapfolio.llm.text import present, word_count
@@ -126,6 +126,28 @@ def test_removed_lines_equal_a_plain_search(spark):
     assert got == want
 
 
+def test_texts_that_repeat_nothing_are_not_shuffled(spark, tmp_path):
+    rows = [(i, "".join(f"{prose(1000 + 10 * i + k, 8)}.\n" for k in range(5))) for i in range(60)]
+    table(spark, rows).repartition(3).withColumn("home", F.spark_partition_id()).write.parquet(str(tmp_path / "docs"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.openCostInBytes": str(1 << 30)}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = first_passages(spark.read.parquet(str(tmp_path / "docs")))
+        places = found.select("row.home", F.spark_partition_id().alias("place")).distinct().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(places) == len({r.home for r in places}) == len({r.place for r in places}) == 3
+
+
+def test_lines_end_at_marks_and_join_to_the_text(spark):
+    texts = ["", "a", "a. ", "a.  ", "a. b", "\n\n", "a\r\n", "?. : x!\n;", " ", ", " * 50_000, "," * 300_000, "\u2028a\u0085", "1.5, 2"]
+    got = {r.text: r.lines for r in spark.createDataFrame([(t,) for t in texts], "text string").select("text", _lines(F.col("text")).alias("lines")).collect()}
+    assert got == {t: re.split(r"(?<=\n)|(?<=[.!?,;:] )", t) for t in texts}
+
+
 def test_passages_of_short_lines_go_whole(spark):
     verse = "".join(f"{prose(100 + i, 2)},\n" for i in range(12))
     mixed = "".join(f"{prose(200 + i, 1 if 3 < i < 9 else 12)}.\n" for i in range(13))
